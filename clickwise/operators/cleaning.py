@@ -82,14 +82,17 @@ def accepted_events(raw: DataFrame) -> DataFrame:
 
 
 CART_KEY = ("product_id", "user_id", "user_session")
-# Which repeated cart survives: the earliest, then by the remaining columns.
-CART_ORDER = (
-    F.col("event_time").asc(),
-    F.col("price").asc_nulls_first(),
-    F.col("category_id").asc_nulls_first(),
-    F.col("category_code").asc_nulls_first(),
-    F.col("brand").asc_nulls_first(),
-)
+
+
+def cart_order() -> list[Column]:
+    """Which repeated cart survives: the earliest, then by the remaining columns."""
+    return [
+        F.col("event_time").asc(),
+        F.col("price").asc_nulls_first(),
+        F.col("category_id").asc_nulls_first(),
+        F.col("category_code").asc_nulls_first(),
+        F.col("brand").asc_nulls_first(),
+    ]
 
 
 def dedupe_carts(accepted: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def dedupe_carts(accepted: DataFrame) -> DataFrame:
     is_cart = F.col("event_type") == F.lit(CART)
     carts = accepted.where(is_cart)
     others = accepted.where(~is_cart)
-    w = Window.partitionBy(*CART_KEY).orderBy(*CART_ORDER)
+    w = Window.partitionBy(*CART_KEY).orderBy(*cart_order())
     first_carts = carts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
     return others.unionByName(first_carts)
 

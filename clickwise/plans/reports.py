@@ -7,6 +7,8 @@ returns a lazy DataFrame over the whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import (
@@ -19,8 +21,12 @@ from clickwise.operators import (
     popularity,
     profiling,
     ranking,
+    training,
 )
 from clickwise.plans.derived import ShopTables
+from clickwise.plans.serving import ServingBundle, serve
+from clickwise.plans.training import train_recommender as run_training
+from clickwise.sources.tables import new_run_dir
 
 
 # raw-log profiling
@@ -252,4 +258,31 @@ def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
 
 def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return ranking.serve_requests(t.requests, t.user_factors, t.user_recs, t.similar, t.viewing, t.cold)
+    return serve(t.requests, ServingBundle.from_tables(t), t.serving)
+
+
+# model training
+def fit_implicit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    split = interactions.train_test_split(t.matrix).persist()
+    model = training.fit_implicit_als(split)
+    model.write().overwrite().save(os.path.join(new_run_dir(spark, "als"), "als_model"))
+    return training.factor_table(model)
+
+
+def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    split = interactions.train_test_split(t.matrix).persist()
+    return training.holdout_metrics(split, training.fit_implicit_als(split))
+
+
+def tune_als_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    path = os.path.join(new_run_dir(spark, "als-grid"), "als_model")
+    scores, _ = training.tune_als_grid(spark, t.matrix, model_path=path)
+    return scores
+
+
+def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return run_training(t.raw, new_run_dir(spark, "train"))
