@@ -55,7 +55,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return raw.select(*typed_columns())
 
 
-def _reject_reason() -> Column:
+def reject_reason() -> Column:
     """First failed rule of a raw row, or NULL when the row is usable."""
     return (
         F.when(parse_event_time("event_time").isNull(), F.lit("bad_time"))
@@ -67,7 +67,7 @@ def _reject_reason() -> Column:
 
 def rejected_events(raw: DataFrame) -> DataFrame:
     """Raw rows the cleaner cannot use, unchanged as text, with the first failed rule."""
-    return raw.select(*EVENT_COLUMNS, _reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return raw.select(*EVENT_COLUMNS, reject_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def accepted_events(raw: DataFrame) -> DataFrame:

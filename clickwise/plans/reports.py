@@ -27,6 +27,13 @@ from clickwise.plans.derived import ShopTables
 from clickwise.plans.serving import ServingBundle, serve
 from clickwise.plans.training import train_recommender as run_training
 from clickwise.sources.tables import new_run_dir
+from clickwise.streaming import jobs as streams
+
+LOG_FILE = "shop_events.parquet"
+
+
+def _stream_job(spark: SparkSession, tables_dir: str, name: str) -> streams.StreamJob:
+    return streams.StreamJob(spark, tables_dir, new_run_dir(spark, name), pattern=LOG_FILE)
 
 
 # raw-log profiling
@@ -286,3 +293,32 @@ def tune_als_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return run_training(t.raw, new_run_dir(spark, "train"))
+
+
+# streaming: each runs the log folder as a stream until it has caught up
+def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_event_type_counts(_stream_job(spark, tables_dir, "stream-event-types"))
+
+
+def stream_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_daily_sessions(_stream_job(spark, tables_dir, "stream-daily-sessions"))
+
+
+def stream_product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_product_funnel(_stream_job(spark, tables_dir, "stream-product-funnel"))
+
+
+def stream_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_user_activity(_stream_job(spark, tables_dir, "stream-user-activity"))
+
+
+def stream_interaction_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_interaction_matrix(_stream_job(spark, tables_dir, "stream-interactions"))
+
+
+def stream_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_popular_products(_stream_job(spark, tables_dir, "stream-popular"))
+
+
+def stream_clean_events_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_clean_events_sink(_stream_job(spark, tables_dir, "stream-clean-events"))

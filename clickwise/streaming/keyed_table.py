@@ -1,0 +1,106 @@
+"""A Parquet table keyed by some columns, updated in place by key.
+
+Rows are spread over hash buckets of the key (a ``_bucket`` partition
+column). An upsert reads only the buckets its rows fall into, merges, and
+rewrites just those buckets with dynamic partition overwrite. Upserts carry
+absolute values, never increments, so replaying a micro-batch after a
+failure writes the same rows again and changes nothing.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str] | tuple[str, ...], buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.parquet(self.path)
+            df.schema
+            return df
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame | None:
+        """The current rows (without the bucket column), or None before the first write."""
+        stored = self._stored()
+        return None if stored is None else stored.drop(BUCKET)
+
+    def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
+        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
+
+    def _write(self, rows: DataFrame) -> None:
+        (
+            rows.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def _merge(self, changes: DataFrame, drop: DataFrame | None) -> None:
+        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        stored = self._stored()
+        if stored is None:
+            if drop is not None:
+                return
+            merged = changes
+        else:
+            current = stored.where(F.col(BUCKET).isin(touched))
+            keys = changes.select(*self.keys).alias("_k")
+            cur = current.alias("_c")
+            kept = cur.join(keys, self._same_key(cur, keys), "left_anti").select(*current.columns)
+            merged = kept if drop is not None else kept.unionByName(changes.select(*current.columns))
+            # materialise before overwriting the buckets it was read from
+            merged = merged.checkpoint(eager=True)
+        self._write(merged)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace the given rows by key (absolute values)."""
+        self._merge(rows.withColumn(BUCKET, self._bucket_of()), None)
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with the given keys."""
+        changes = keys.select(*self.keys).withColumn(BUCKET, self._bucket_of())
+        self._merge(changes, changes)
+
+    def sync(self, snapshot: DataFrame) -> None:
+        """Make the table equal ``snapshot``, writing only rows that changed or vanished.
+
+        Both differences are materialised before anything is written, so no
+        read of the old buckets outlives their replacement.
+        """
+        current = self.read()
+        if current is None:
+            self.upsert(snapshot)
+            return
+        snapshot = snapshot.select(*current.columns).checkpoint(eager=True)
+        changed = snapshot.exceptAll(current).checkpoint(eager=True)
+        gone = current.select(*self.keys).alias("_c")
+        new = snapshot.select(*self.keys).alias("_n")
+        vanished = gone.join(new, self._same_key(gone, new), "left_anti").select(*self.keys).checkpoint(eager=True)
+        self.upsert(changed)
+        self.delete(vanished)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table (for small published lists)."""
+        rows.withColumn(BUCKET, self._bucket_of()).repartition(1).write.mode("overwrite").partitionBy(
+            BUCKET
+        ).parquet(self.path)
