@@ -23,11 +23,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# (start, length) of year, month, day, hour, minute, second in a text matching the pattern
+_TIME_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+
+
 def parse_event_time(c: str | Column) -> Column:
-    """UTC timestamp of an exact ``YYYY-MM-DD HH:MM:SS UTC`` text naming a real time."""
+    """UTC timestamp of an exact ``YYYY-MM-DD HH:MM:SS UTC`` text naming a real time.
+
+    One anchored match validates the shape; the fields then sit at fixed
+    offsets, so they are cut with ``substring`` rather than six more regex
+    evaluations. ``try_make_timestamp`` rejects impossible dates such as the
+    31st of November; hours, minutes and seconds are range-checked here.
+    """
     text = _col(c)
-    parts = [F.regexp_extract(text, EVENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
+    year, month, day, hour, minute, second = [F.substring(text, p, n).try_cast("int") for p, n in _TIME_FIELDS]
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     valid = text.rlike(EVENT_TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(valid, ts)

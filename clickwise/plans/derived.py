@@ -1,12 +1,17 @@
 """The chain of derived tables over one folder of input tables.
 
 ``ShopTables`` names each intermediate once (clean events, product features,
-matrix, ...) so a report or a job asks for what it needs and Spark plans the
-whole lineage lazily. Nothing is computed until an action runs.
+matrix, ...) so a report or a job asks for what it needs. Intermediates that
+several later steps read (clean events, product features, enriched events,
+product profiles, the matrix) are staged: written once as Parquet under the
+session's shared checkpoint folder and read back, so every consumer scans a
+typed, column-pruned table instead of re-deriving it from the raw log, and a
+lost executor recomputes from the staged table. Everything else stays lazy.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwise.config import InteractionSettings, LshSettings, ServingSettings
 from clickwise.operators import cleaning, features, interactions, neighbours, popularity, ranking
 from clickwise.sources.events import TableDir
+from clickwise.sources.tables import new_run_dir, read_table, write_table
 
 
 class ShopTables:
@@ -26,6 +32,7 @@ class ShopTables:
         interaction: InteractionSettings = InteractionSettings(),
         serving: ServingSettings = ServingSettings(),
         lsh: LshSettings = LshSettings(),
+        stage: bool = True,
     ):
         self.spark = spark
         self.root = root
@@ -33,6 +40,18 @@ class ShopTables:
         self.interaction = interaction
         self.serving = serving
         self.lsh = lsh
+        self.stage = stage
+        self._stage_dir: str | None = None
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under this instance's staging folder and read it back."""
+        if not self.stage:
+            return df
+        if self._stage_dir is None:
+            self._stage_dir = new_run_dir(self.spark, "tables")
+        path = os.path.join(self._stage_dir, name)
+        write_table(df, path)
+        return read_table(self.spark, path)
 
     # inputs
     @cached_property
@@ -54,11 +73,11 @@ class ShopTables:
     # cleaning and features
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_events(self.raw)
+        return self._staged("clean_events", cleaning.clean_events(self.raw))
 
     @cached_property
     def products(self) -> DataFrame:
-        return features.product_features(self.clean)
+        return self._staged("product_features", features.product_features(self.clean))
 
     @cached_property
     def quartiles(self) -> DataFrame:
@@ -70,7 +89,7 @@ class ShopTables:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return features.enrich_events(self.clean, self.prices)
+        return self._staged("enriched_events", features.enrich_events(self.clean, self.prices))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -86,7 +105,9 @@ class ShopTables:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return features.product_profiles(self.products, self.prices, self.smoothed_categories)
+        return self._staged(
+            "product_profiles", features.product_profiles(self.products, self.prices, self.smoothed_categories)
+        )
 
     @cached_property
     def users(self) -> DataFrame:
@@ -99,7 +120,10 @@ class ShopTables:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return interactions.interaction_matrix(interactions.decayed_interactions(self.decay), self.interaction)
+        return self._staged(
+            "interaction_matrix",
+            interactions.interaction_matrix(interactions.decayed_interactions(self.decay), self.interaction),
+        )
 
     # popularity
     @cached_property

@@ -59,18 +59,33 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def read_raw_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
+
+    A log stored as a few large files (or one row group) would otherwise be
+    typed by a handful of tasks; a log of many files is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw_events(spark: SparkSession, path: str, fmt: str | None = None, spread: bool = True) -> DataFrame:
     """Scan the raw event log with the fixed all-string schema (no inference).
 
     ``fmt`` is ``"parquet"`` or ``"csv"`` (headered); by default it follows the
     path's extension. Columns missing from the file come back NULL; extra
-    columns in the file are not read.
+    columns in the file are not read. With ``spread`` a scan with fewer
+    partitions than cores is spread over all of them before typing.
     """
     fmt = _format_of(path, fmt)
     reader = spark.read.schema(RAW_EVENT_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.format(fmt).load(path)
+        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    else:
+        df = reader.format(fmt).load(path)
+    return spread_across_cores(df) if spread else df
 
 
 def read_item_factors(spark: SparkSession, path: str) -> DataFrame:
