@@ -284,9 +284,11 @@ def smoothed_category_rates(
 ) -> DataFrame:
     """Category rates shrunk toward the store-wide rates for low-traffic categories.
 
-    The one-row priors enter as scalar subqueries, evaluated once per query.
+    The one-row priors enter as a single struct-valued scalar subquery,
+    evaluated once per query.
     """
-    prior = {r: priors.select(r).scalar() for r in RATE_COLUMNS}
+    packed = priors.select(F.struct(*RATE_COLUMNS).alias("p")).scalar()
+    prior = {r: packed[r] for r in RATE_COLUMNS}
     kept = [c for c in categories.columns if c not in RATE_COLUMNS]
     rates = _smooth_rates(categories, prior, sizes)
     out = categories.select(*kept, *rates)

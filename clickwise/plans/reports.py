@@ -265,7 +265,7 @@ def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
 
 def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return serve(t.requests, ServingBundle.from_tables(t), t.serving)
+    return serve(t.requests, ServingBundle.from_tables(t), t.serving, materialise=True)
 
 
 # model training
