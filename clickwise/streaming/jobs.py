@@ -9,8 +9,9 @@ present and stops, which is also how it catches up after a restart.
 Jobs that depend on the enriched log (user activity, the interaction matrix,
 popularity) share one state: per (product, user, session) visit totals.
 Every enriched-log statistic they need is a sum, min or max over these
-visits, so a product's eligibility (a category and a relative price) can be
-re-derived at any time without replaying events. Decay weights are kept as
+visits, so product and pair tables are re-derived for just the keys a batch
+touched, and a product's eligibility (a category and a relative price) is
+re-checked at product level without replaying events. Decay weights are kept as
 ``2^((t - t0) / half_life)`` sums from a fixed origin ``t0``, so a newer
 event rescales the matrix by one factor instead of rewriting every pair.
 """
@@ -65,8 +66,8 @@ class StreamJob:
     def stream(self) -> DataFrame:
         return event_stream(self.spark, self.folder, self.pattern, self.max_files_per_trigger)
 
-    def table(self, name: str, keys, buckets: int = 16) -> KeyedTable:
-        return KeyedTable(self.spark, os.path.join(self.out, name), keys, buckets)
+    def table(self, name: str, keys, buckets: int = 16, bucket_by=None) -> KeyedTable:
+        return KeyedTable(self.spark, os.path.join(self.out, name), keys, buckets, bucket_by)
 
     def run(self, frame: DataFrame, name: str, publish, output_mode: str = "update", available_now: bool = True):
         """Start the streaming query; with ``available_now`` wait until it has caught up."""
@@ -231,46 +232,43 @@ def _visit_view(visits: DataFrame, settings: InteractionSettings, origin: dt.dat
     )
 
 
-def eligible_products(visits: DataFrame) -> DataFrame:
-    """Products the enriched log keeps: a category, and a category with a priced product.
-
-    ``product_id, last_date`` of each such product.
-    """
-    products = visits.groupBy("product_id").agg(
+def product_stats(visits: DataFrame) -> DataFrame:
+    """Per product: chosen category, price sums, last event and sessioned visits."""
+    return visits.groupBy("product_id").agg(
         F.min("first_category").alias("cat"),
-        F.sum("price_sum").alias("ps"),
-        F.sum("price_n").alias("pn"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_n").alias("price_n"),
         F.max("last_date").alias("last_date"),
+        F.count_if(F.col("user_session").isNotNull()).alias("sessions"),
     )
-    chosen = products.where(F.col("cat").isNotNull()).select(
-        "product_id", F.col("cat.c").alias("category_id"), (F.col("pn") > 0).alias("priced"), "last_date"
-    )
-    priced_categories = chosen.where("priced").select("category_id").distinct()
-    return chosen.join(priced_categories, "category_id", "left_semi").select("product_id", "last_date")
 
 
-def user_activity_from_visits(visits: DataFrame) -> DataFrame:
-    """Per user of the enriched log: funnel counts and first and last event."""
-    kept = visits.join(eligible_products(visits).select("product_id"), "product_id", "left_semi")
-    return kept.groupBy("user_id").agg(
+def pair_stats(visits: DataFrame) -> DataFrame:
+    """Per (user, product): funnel counts, first and last event, decay growth sums."""
+    return visits.groupBy("user_id", "product_id").agg(
         F.sum("views").alias("views"),
         F.sum("carts").alias("carts"),
         F.sum("purchases").alias("purchases"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-    )
-
-
-def pair_growth_from_visits(visits: DataFrame) -> DataFrame:
-    """Per enriched (user, product): the decay-invariant growth sums."""
-    kept = visits.join(eligible_products(visits).select("product_id"), "product_id", "left_semi")
-    return kept.groupBy("user_id", "product_id").agg(
         F.sum("view_growth").alias("view_growth"),
         F.sum("cart_growth").alias("cart_growth"),
         F.sum("purchase_growth").alias("purchase_growth"),
     )
 
 
+def eligible_from_products(products: DataFrame) -> DataFrame:
+    """Products the enriched log keeps: a category, in a category with a priced product.
+
+    ``product_id, last_date`` of each such product.
+    """
+    chosen = products.where(F.col("cat").isNotNull()).select(
+        "product_id", F.col("cat.c").alias("category_id"), (F.col("price_n") > 0).alias("priced"), "last_date"
+    )
+    priced_categories = chosen.where("priced").select("category_id").distinct()
+    return chosen.join(priced_categories, "category_id", "left_semi").select("product_id", "last_date")
+
+
 def matrix_from_growth(
     pairs: DataFrame, newest: DataFrame, settings: InteractionSettings, origin: dt.datetime
 ) -> DataFrame:
@@ -287,81 +285,141 @@ def matrix_from_growth(
     return decayed.select(*decayed.columns, interaction_strength(settings).alias("interaction"))
 
 
-def popular_from_visits(visits: DataFrame, n: int) -> DataFrame:
-    """Top-n eligible products by distinct (user, session) visits."""
-    kept = visits.where(F.col("user_session").isNotNull()).join(
-        eligible_products(visits).select("product_id"), "product_id", "left_semi"
-    )
-    counts = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("unique_combinations"))
-    return top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc())
+class VisitState:
+    """Tables kept from the per-visit totals, each updated only where a batch touched it.
 
+    ``visits`` (bucketed by product) holds the state store's totals;
+    ``products`` and ``pairs`` (bucketed by user) are re-derived for the
+    products and pairs a batch touched, reading only their buckets;
+    ``eligible`` is the product-level list of products the enriched log keeps.
+    """
 
-Publisher = Callable[[DataFrame, int], None]
+    def __init__(self, job: StreamJob, name: str, settings: InteractionSettings, origin: dt.datetime, buckets: int):
+        self.settings = settings
+        self.origin = origin
+        self.visits = job.table(f"{name}_state/visits", list(VISIT_KEY), buckets, bucket_by=["product_id"])
+        self.products = job.table(f"{name}_state/products", ["product_id"], buckets)
+        self.pairs = job.table(f"{name}_state/pairs", ["user_id", "product_id"], buckets, bucket_by=["user_id"])
+        self.eligible = job.table(f"{name}_state/eligible", ["product_id"], buckets)
+
+    def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Fold one batch of updated visit totals in; return (touched users, products whose eligibility flipped)."""
+        self.visits.upsert(batch)
+        touched_products = batch.select("product_id").distinct()
+        touched_pairs = batch.select("user_id", "product_id").distinct()
+        product_visits = _visit_view(self.visits.rows_sharing(touched_products), self.settings, self.origin)
+        self.products.upsert(product_stats(product_visits))
+        self.pairs.upsert(
+            pair_stats(product_visits.join(touched_pairs, ["user_id", "product_id"], "left_semi"))
+        )
+        before = self.eligible.read()
+        after = eligible_from_products(self.products.read())
+        if before is None:
+            flipped = after.select("product_id")
+        else:
+            old, new = before.select("product_id"), after.select("product_id")
+            flipped = old.exceptAll(new).unionByName(new.exceptAll(old))
+        flipped = flipped.checkpoint(eager=True)
+        self.eligible.sync(after)
+        return batch.select("user_id").distinct(), flipped
+
+    def eligible_pairs(self, pairs: DataFrame) -> DataFrame:
+        ids = self.eligible.read()
+        return pairs.join(ids.select("product_id"), "product_id", "left_semi")
 
 
 def run_visit_state(
     job: StreamJob,
     name: str,
-    publish: Callable[[DataFrame, int], None],
+    publish: Callable[[VisitState, DataFrame, DataFrame], None],
     settings: InteractionSettings = InteractionSettings(),
     origin: dt.datetime = DECAY_ORIGIN,
     available_now: bool = True,
-) -> KeyedTable:
-    """Maintain the visit table; after each batch's upsert, call ``publish(visits, batch_id)``."""
+    buckets: int = 16,
+) -> VisitState:
+    """Maintain the visit state; after each batch call ``publish(state, touched_users, flipped_products)``."""
     totals = visit_totals(_typed_accepted(job.stream()), settings, origin)
-    visits = job.table(f"{name}_visits", list(VISIT_KEY))
+    state = VisitState(job, name, settings, origin, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        visits.upsert(batch)
-        publish(_visit_view(visits.read(), settings, origin), batch_id)
+        users, flipped = state.apply(batch)
+        publish(state, users, flipped)
 
     job.run(totals, f"{name}_visits", on_batch, available_now=available_now)
-    return visits
+    return state
+
+
+def user_activity_rows(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("user_id").agg(
+        F.sum("views").alias("views"),
+        F.sum("carts").alias("carts"),
+        F.sum("purchases").alias("purchases"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 def stream_user_activity(job: StreamJob, available_now: bool = True) -> DataFrame | None:
-    """Per-user views, carts, purchases, first and last event of the enriched log, kept current."""
+    """Per-user views, carts, purchases, first and last event of the enriched log, kept current.
+
+    Each batch recomputes only the users it touched plus, when a product
+    starts or stops being kept by the enriched log, the users of that product.
+    """
     table = job.table("user_activity", ["user_id"])
 
-    def publish(visits: DataFrame, batch_id: int) -> None:
-        table.sync(user_activity_from_visits(visits))
+    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
+        users = touched
+        if not flipped.isEmpty():
+            all_pairs = state.pairs.read()
+            users = users.unionByName(
+                all_pairs.join(flipped, "product_id", "left_semi").select("user_id")
+            ).distinct()
+        users = users.checkpoint(eager=True)
+        rows = user_activity_rows(state.eligible_pairs(state.pairs.rows_sharing(users)))
+        rows = rows.checkpoint(eager=True)
+        table.upsert(rows)
+        table.delete(users.join(rows.select("user_id"), "user_id", "left_anti"))
 
     run_visit_state(job, "user_activity", publish, available_now=available_now)
     return table.read()
 
 
 def stream_interaction_matrix(
-    job: StreamJob, settings: InteractionSettings = InteractionSettings(), origin: dt.datetime = DECAY_ORIGIN,
+    job: StreamJob,
+    settings: InteractionSettings = InteractionSettings(),
+    origin: dt.datetime = DECAY_ORIGIN,
     available_now: bool = True,
 ) -> DataFrame | None:
     """The interaction matrix of the enriched log, ready at any time.
 
-    The keyed table holds decay-invariant growth sums per pair (only changed
-    pairs are rewritten); the matrix is those sums times the decay factor of
-    the newest enriched event, kept in a one-row table.
+    The pair table holds decay-invariant growth sums (only touched pairs are
+    rewritten per batch); the matrix is the eligible pairs' sums times the
+    decay factor of the newest enriched event, kept in a one-row table.
     """
-    pairs = job.table("interaction_growth", ["user_id", "product_id"])
     newest = job.table("newest_event", ["k"], buckets=1)
 
-    def publish(visits: DataFrame, batch_id: int) -> None:
-        pairs.sync(pair_growth_from_visits(visits))
-        newest.replace(eligible_products(visits).agg(F.max("last_date").alias("newest")).select(F.lit(0).alias("k"), "newest"))
+    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
+        latest = state.eligible.read().agg(F.max("last_date").alias("newest"))
+        newest.replace(latest.select(F.lit(0).alias("k"), "newest"))
 
-    run_visit_state(job, "interactions", publish, settings, origin, available_now=available_now)
-    current, t = pairs.read(), newest.read()
-    if current is None or t is None:
+    state = run_visit_state(job, "interactions", publish, settings, origin, available_now=available_now)
+    pairs, t = state.pairs.read(), newest.read()
+    if pairs is None or t is None:
         return None
-    return matrix_from_growth(current, t, settings, origin)
+    growth = state.eligible_pairs(pairs).select("user_id", "product_id", "view_growth", "cart_growth", "purchase_growth")
+    return matrix_from_growth(growth, t, settings, origin)
 
 
 def stream_popular_products(
     job: StreamJob, n: int = ServingSettings.popular_size, available_now: bool = True
 ) -> DataFrame | None:
-    """The cold-start popularity list, replaced after every batch."""
+    """The cold-start popularity list, replaced after every batch from the product table."""
     table = job.table("popular_products", ["product_id"], buckets=1)
 
-    def publish(visits: DataFrame, batch_id: int) -> None:
-        table.replace(popular_from_visits(visits, n))
+    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
+        products = state.products.read().join(state.eligible.read().select("product_id"), "product_id", "left_semi")
+        counts = products.select("product_id", F.col("sessions").alias("unique_combinations"))
+        table.replace(top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc()))
 
     run_visit_state(job, "popular", publish, available_now=available_now)
     out = table.read()

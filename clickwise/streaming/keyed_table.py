@@ -19,14 +19,39 @@ BUCKET = "_bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str] | tuple[str, ...], buckets: int = 16):
+    """``keys`` identify a row; ``bucket_by`` (a subset of them, all keys by
+    default) chooses its bucket, so rows sharing those columns can be read together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str] | tuple[str, ...],
+        buckets: int = 16,
+        bucket_by: list[str] | tuple[str, ...] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.buckets = buckets
+        self.bucket_by = list(bucket_by or keys)
 
     def _bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
+
+    def rows_sharing(self, values: DataFrame) -> DataFrame | None:
+        """Stored rows whose bucket columns equal a row of ``values`` (reads only those buckets)."""
+        stored = self._stored()
+        if stored is None:
+            return None
+        wanted = values.select(*self.bucket_by).distinct()
+        touched = [r[0] for r in wanted.select(self._bucket_of()).distinct().collect()]
+        if not touched:
+            return stored.limit(0).drop(BUCKET)
+        rows = stored.where(F.col(BUCKET).isin(touched)).alias("_s")
+        w = wanted.alias("_w")
+        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(w[k]) for k in self.bucket_by])
+        return rows.join(w, cond, "left_semi").drop(BUCKET)
 
     def _stored(self) -> DataFrame | None:
         try:
