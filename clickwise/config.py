@@ -119,3 +119,16 @@ class ServingSettings:
     user_weight: float = 0.5
     # a missing user score is imputed as this multiple of the request's least score
     missing_user_score_factor: float = 0.9
+
+
+# Largest acceptable share of raw rows breaking each quality rule before a run warns.
+DEFAULT_QUALITY_LIMITS = {
+    "bad_time": 0.01,
+    "bad_product": 0.01,
+    "bad_user": 0.01,
+    "bad_category": 0.05,
+    "bad_price": 0.05,
+    "unknown_type": 0.05,
+    "no_session": 0.05,
+    "exact_repeat": 0.02,
+}

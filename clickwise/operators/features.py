@@ -45,22 +45,36 @@ def product_features(clean: DataFrame) -> DataFrame:
 
     The category is the one of the product's earliest event that has a
     category id (ties: smaller id, then smaller code, NULL code last).
+
+    Events are first reduced per (product, category, code) with numeric
+    buffers only, which Spark runs as a map-side hash aggregation; the
+    category choice, whose ordering mixes time and text, then runs on that
+    product-sized table instead of sorting every event.
     """
+    groups = clean.groupBy("product_id", "category_id", "category_code").agg(
+        *funnel_counts(),
+        F.sum("price").alias("_ps"),
+        F.count("price").alias("_pn"),
+        F.min("event_time").alias("first_date"),
+        F.max("event_time").alias("last_date"),
+    )
     category_order = F.when(
         F.col("category_id").isNotNull(),
         F.struct(
-            F.col("event_time"),
+            F.col("first_date"),
             F.col("category_id"),
             F.col("category_code").isNull(),
             F.col("category_code"),
         ),
     )
-    per_product = clean.groupBy("product_id").agg(
+    per_product = groups.groupBy("product_id").agg(
         F.min_by(F.struct("category_id", "category_code"), category_order).alias("_cat"),
-        *funnel_counts(),
-        F.avg("price").alias("price"),
-        F.min("event_time").alias("first_date"),
-        F.max("event_time").alias("last_date"),
+        F.sum("views").alias("views"),
+        F.sum("carts").alias("carts"),
+        F.sum("purchases").alias("purchases"),
+        F.try_divide(F.sum("_ps"), F.when(F.sum("_pn") > 0, F.sum("_pn").cast("double"))).alias("price"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     return per_product.select(
         "product_id",
@@ -81,28 +95,29 @@ def category_features(clean: DataFrame) -> DataFrame:
 
     ``average_price`` is the mean price of each product's earliest event
     (smallest non-NULL price on ties), counted in that event's category.
+
+    All event-level work is hash aggregation: counts per (category, product,
+    code), and the earliest time per product, joined back on
+    (product, time) so only the rows at that instant reach the small
+    tie-breaking aggregate.
     """
     rows = clean.where(F.col("category_id").isNotNull())
-    pairs = rows.groupBy("category_id", "product_id").agg(
-        *funnel_counts(),
-        F.min("category_code").alias("category_code"),
-        F.min(F.struct(F.col("event_time"), F.col("price").isNull().alias("no_price"), F.col("price"))).alias(
-            "_first"
-        ),
-    )
-    per_category = pairs.groupBy("category_id").agg(
+    groups = rows.groupBy("category_id", "product_id", "category_code").agg(*funnel_counts())
+    per_category = groups.groupBy("category_id").agg(
         F.min("category_code").alias("category_code"),
-        F.count(F.lit(1)).alias("number_of_products"),
+        F.count_distinct("product_id").alias("number_of_products"),
         F.sum("views").alias("views"),
         F.sum("carts").alias("carts"),
         F.sum("purchases").alias("purchases"),
     )
-    first_event = pairs.groupBy("product_id").agg(
+    timed = rows.select("product_id", "category_id", "event_time", "price")
+    earliest = timed.groupBy("product_id").agg(F.min("event_time").alias("event_time"))
+    at_first = timed.join(earliest, ["product_id", "event_time"], "inner")
+    first_event = at_first.groupBy("product_id").agg(
         F.min(
             F.struct(
-                F.col("_first.event_time").alias("t"),
-                F.col("_first.no_price").alias("np"),
-                F.col("_first.price").alias("p"),
+                F.col("price").isNull().alias("np"),
+                F.col("price").alias("p"),
                 F.col("category_id").alias("c"),
             )
         ).alias("_e")

@@ -25,6 +25,11 @@ from clickwise.operators.retrieval import DOT, blocked_top_k
 SQRT2 = math.sqrt(2.0)
 
 
+def user_bucket(user_id: str = "user_id", buckets: int = 64) -> Column:
+    """Stable bucket of a user id, the partition key of per-user lookup tables."""
+    return F.pmod(F.xxhash64(F.col(user_id).cast("bigint")), F.lit(buckets)).cast("int")
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id; retries are exact copies of their first row."""
     return requests.dropDuplicates(["request_id"])

@@ -43,16 +43,18 @@ class ShopTables:
         self.stage = stage
         self._stage_dir: str | None = None
 
-    def _staged(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under this instance's staging folder and read it back."""
-        if not self.stage:
-            return df
+    def write(self, name: str, df: DataFrame, **options) -> DataFrame:
+        """Write ``df`` as the table ``name`` of this instance's output folder and read it back."""
         if self._stage_dir is None:
             self._stage_dir = new_run_dir(self.spark, "tables")
         path = os.path.join(self._stage_dir, name)
-        write_table(df, path)
+        write_table(df, path, **options)
         return read_table(self.spark, path)
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under this instance's staging folder and read it back."""
+        return self.write(name, df) if self.stage else df
+
     # inputs
     @cached_property
     def raw(self) -> DataFrame:
@@ -111,7 +113,7 @@ class ShopTables:
 
     @cached_property
     def users(self) -> DataFrame:
-        return features.user_features(self.enriched)
+        return self._staged("user_features", features.user_features(self.enriched))
 
     # interactions
     @cached_property
@@ -128,16 +130,18 @@ class ShopTables:
     # popularity
     @cached_property
     def popular(self) -> DataFrame:
-        return popularity.popular_products(self.enriched, self.serving.popular_size)
+        return self._staged("popular_products", popularity.popular_products(self.enriched, self.serving.popular_size))
 
     @cached_property
     def popular_per_category(self) -> DataFrame:
-        return popularity.popular_per_category(self.enriched, self.serving.per_category_rank)
+        return self._staged(
+            "popular_per_category", popularity.popular_per_category(self.enriched, self.serving.per_category_rank)
+        )
 
     # vectors and serving
     @cached_property
     def vectors(self) -> DataFrame:
-        return neighbours.item_vectors(self.item_factors)
+        return self._staged("product_vectors", neighbours.item_vectors(self.item_factors))
 
     @cached_property
     def nearest(self) -> DataFrame:

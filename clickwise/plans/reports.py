@@ -24,9 +24,10 @@ from clickwise.operators import (
     training,
 )
 from clickwise.plans.derived import ShopTables
-from clickwise.plans.serving import ServingBundle, serve
+from clickwise.plans.serving import ServingBundle, serve, write_answers
 from clickwise.plans.training import train_recommender as run_training
-from clickwise.sources.tables import new_run_dir
+from clickwise.config import DEFAULT_QUALITY_LIMITS
+from clickwise.sources.tables import new_run_dir, read_table
 from clickwise.streaming import jobs as streams
 
 LOG_FILE = "shop_events.parquet"
@@ -75,7 +76,9 @@ def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_events(ShopTables(spark, tables_dir).raw)
+    """Rejected raw rows, written to a quarantine table."""
+    t = ShopTables(spark, tables_dir)
+    return t.write("quarantine", cleaning.rejected_events(t.raw))
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +86,11 @@ def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.validate_event_log(ShopTables(spark, tables_dir).raw)
+    """The quality report, written, with a warning for every rule above its default limit."""
+    t = ShopTables(spark, tables_dir)
+    report = t.write("quality", cleaning.validate_event_log(t.raw))
+    cleaning.check_event_log(report, DEFAULT_QUALITY_LIMITS, on_violation="warn")
+    return report
 
 
 # features
@@ -206,7 +213,9 @@ def nearest_products_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_product_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbours.all_product_neighbours(ShopTables(spark, tables_dir).vectors)
+    """Exact similar-items table, written."""
+    t = ShopTables(spark, tables_dir)
+    return t.write("product_neighbours", neighbours.all_product_neighbours(t.vectors))
 
 
 def lsh_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,8 +230,9 @@ def similar_products_lsh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_product_neighbours_lsh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate similar-items table through the hash index, written."""
     t = ShopTables(spark, tables_dir)
-    return neighbours.all_product_neighbours_lsh(t.vectors, t.lsh)
+    return t.write("product_neighbours_lsh", neighbours.all_product_neighbours_lsh(t.vectors, t.lsh))
 
 
 def lsh_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,10 +250,12 @@ def recommend_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly table of every known user's list, written partitioned by user bucket for lookups."""
     t = ShopTables(spark, tables_dir)
-    return ranking.recommend_for_known_users(
-        t.user_factors, t.item_factors, t.profiles, t.users, t.matrix, t.serving
-    )
+    recs = ranking.recommend_for_known_users(t.user_factors, t.item_factors, t.profiles, t.users, t.matrix, t.serving)
+    keyed = recs.withColumn("user_bucket", ranking.user_bucket("user_id"))
+    written = t.write("user_recommendations", keyed, partition_by=["user_bucket"], sort_within=["user_id"])
+    return written.drop("user_bucket")
 
 
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,8 +276,12 @@ def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers for the whole request log, written partitioned by request date in request and rank order."""
     t = ShopTables(spark, tables_dir)
-    return serve(t.requests, ServingBundle.from_tables(t), t.serving, materialise=True)
+    answers = serve(t.requests, ServingBundle.from_tables(t), t.serving, materialise=True)
+    out = os.path.join(new_run_dir(spark, "answers"), "answers")
+    write_answers(answers, t.requests, out)
+    return read_table(spark, out).drop("request_date")
 
 
 # model training
