@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwise.config import CART, PURCHASE, VIEW
 from clickwise.functions.parsing import parse_event_time, utc_date_string
-from clickwise.operators.cleaning import PARSE_EVENTS_SQL, parse_events
+from clickwise.operators.cleaning import CLEAN_EVENTS_SQL, PARSE_EVENTS_SQL, parse_events
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -164,3 +164,50 @@ FROM ({PARSE_EVENTS_SQL}) WHERE user_id IS NOT NULL AND product_id IS NOT NULL
 GROUP BY user_id, product_id
 ORDER BY carts DESC NULLS LAST, user_id, product_id LIMIT 20
 """
+
+
+def session_funnel(clean: DataFrame) -> DataFrame:
+    """Per UTC day: sessions, and how many viewed, carted and bought, with session conversion rates.
+
+    A session (a non-NULL session id) belongs to the day of its first
+    cleaned event. ``cart_rate`` is carting over viewing sessions and
+    ``purchase_rate`` buying over carting sessions, NULL without a
+    denominator. Sessions are reduced map-side before the per-day count.
+    """
+    per_session = (
+        clean.where(F.col("user_session").isNotNull())
+        .groupBy("user_session")
+        .agg(
+            F.min("event_time").alias("start"),
+            F.max(F.col("event_type") == VIEW).alias("viewed"),
+            F.max(F.col("event_type") == CART).alias("carted"),
+            F.max(F.col("event_type") == PURCHASE).alias("bought"),
+        )
+    )
+    per_day = per_session.groupBy(utc_date_string("start").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("viewed").alias("viewing_sessions"),
+        F.count_if("carted").alias("carting_sessions"),
+        F.count_if("bought").alias("buying_sessions"),
+    )
+    return per_day.select(
+        "*",
+        F.try_divide(F.col("carting_sessions").cast("double"), F.when(F.col("viewing_sessions") > 0, F.col("viewing_sessions"))).alias("cart_rate"),
+        F.try_divide(F.col("buying_sessions").cast("double"), F.when(F.col("carting_sessions") > 0, F.col("carting_sessions"))).alias("purchase_rate"),
+    ).orderBy("date")
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH s AS (SELECT user_session, min(event_time) AS start,
+                  bool_or(event_type = 'view') AS viewed, bool_or(event_type = 'cart') AS carted,
+                  bool_or(event_type = 'purchase') AS bought
+           FROM ({CLEAN_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY user_session),
+d AS (SELECT strftime(start, '%Y-%m-%d') AS date, count(*) AS sessions,
+             count(*) FILTER (WHERE viewed) AS viewing_sessions,
+             count(*) FILTER (WHERE carted) AS carting_sessions,
+             count(*) FILTER (WHERE bought) AS buying_sessions
+      FROM s GROUP BY 1)
+SELECT *, carting_sessions / nullif(viewing_sessions, 0) AS cart_rate,
+       buying_sessions / nullif(carting_sessions, 0) AS purchase_rate
+FROM d ORDER BY date
+"""

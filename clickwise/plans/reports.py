@@ -70,6 +70,10 @@ def raw_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.raw_pair_counts(ShopTables(spark, tables_dir).raw)
 
 
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.session_funnel(ShopTables(spark, tables_dir).clean)
+
+
 # cleaning
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parse_events(ShopTables(spark, tables_dir).raw)
