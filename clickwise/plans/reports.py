@@ -107,7 +107,9 @@ def category_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ShopTables(spark, tables_dir).users
+    """Per-user features, written as the table serving reads."""
+    t = ShopTables(spark, tables_dir)
+    return t.write("user_features", t.users)
 
 
 def global_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,11 +168,15 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # popularity
 def popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ShopTables(spark, tables_dir).popular
+    """The cold-start list, written."""
+    t = ShopTables(spark, tables_dir)
+    return t.write("popular_products", t.popular)
 
 
 def popular_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ShopTables(spark, tables_dir).popular_per_category
+    """The per-category cold-start lists, written."""
+    t = ShopTables(spark, tables_dir)
+    return t.write("popular_per_category", t.popular_per_category)
 
 
 def approx_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:

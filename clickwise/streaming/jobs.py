@@ -70,11 +70,25 @@ class StreamJob:
         return KeyedTable(self.spark, os.path.join(self.out, name), keys, buckets, bucket_by)
 
     def run(self, frame: DataFrame, name: str, publish, output_mode: str = "update", available_now: bool = True):
-        """Start the streaming query; with ``available_now`` wait until it has caught up."""
+        """Start the streaming query; with ``available_now`` wait until it has caught up.
+
+        Each micro-batch is written once under the checkpoint folder (by batch
+        id, so a replay overwrites it) and ``publish`` reads that copy: every
+        further action reads Parquet instead of re-running the batch's scan,
+        typing and stateful step.
+        """
+        spark = self.spark
+        staging = os.path.join(self.checkpoints, name, "batches")
+
+        def materialised(batch: DataFrame, batch_id: int) -> None:
+            path = os.path.join(staging, f"batch_id={batch_id}")
+            batch.write.mode("overwrite").parquet(path)
+            publish(spark.read.parquet(path), batch_id)
+
         writer = (
             frame.writeStream.queryName(f"{name}_{os.path.basename(self.out.rstrip('/'))}")
             .outputMode(output_mode)
-            .foreachBatch(publish)
+            .foreachBatch(materialised)
             .option("checkpointLocation", os.path.join(self.checkpoints, name))
         )
         if available_now:
