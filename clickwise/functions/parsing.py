@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD HH:MM:SS UTC', the tracker's export format
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) UTC$"
+EVENT_TIME_PATTERN = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) UTC\z"
 # an optional minus followed by ASCII digits only
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # digits, an optional fraction, an optional leading minus
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

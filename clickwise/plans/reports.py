@@ -30,16 +30,17 @@ from clickwise.config import DEFAULT_QUALITY_LIMITS
 from clickwise.sources.tables import new_run_dir, read_table
 from clickwise.streaming import jobs as streams
 
-LOG_FILE = "shop_events.parquet"
+#: The log as one file or a folder of part files; Spark streams a single file only by a pattern.
+LOG_PATTERN = "shop_events.parque[t]"
 
 
 def _stream_job(spark: SparkSession, tables_dir: str, name: str) -> streams.StreamJob:
-    return streams.StreamJob(spark, tables_dir, new_run_dir(spark, name), pattern=LOG_FILE)
+    return streams.StreamJob(spark, f"{tables_dir.rstrip('/')}/{LOG_PATTERN}", new_run_dir(spark, name))
 
 
 # raw-log profiling
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.null_profile(ShopTables(spark, tables_dir).raw)
+    return profiling.null_profile(ShopTables(spark, tables_dir).tables.shop_events(all_columns=True))
 
 
 def event_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_EVENT_COLUMNS = (
@@ -59,33 +60,30 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer partitions than cores.
-
-    A log stored as a few large files (or one row group) would otherwise be
-    typed by a handful of tasks; a log of many files is left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_raw_events(spark: SparkSession, path: str, fmt: str | None = None, spread: bool = True) -> DataFrame:
-    """Scan the raw event log with the fixed all-string schema (no inference).
+def read_raw_events(
+    spark: SparkSession, path: str, fmt: str | None = None, partitions: int | None = None, all_columns: bool = False
+) -> DataFrame:
+    """Scan the raw event log with every column as text.
 
     ``fmt`` is ``"parquet"`` or ``"csv"`` (headered); by default it follows the
-    path's extension. Columns missing from the file come back NULL; extra
-    columns in the file are not read. With ``spread`` a scan with fewer
-    partitions than cores is spread over all of them before typing.
+    path's extension. Columns are found by name, whatever their order; those
+    missing from the file come back NULL. Columns the log has besides the known
+    ones are only read with ``all_columns``. ``partitions`` deals the rows out
+    anew, for a log stored as a few large files.
     """
-    fmt = _format_of(path, fmt)
-    reader = spark.read.schema(RAW_EVENT_SCHEMA)
-    if fmt == "csv":
-        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    if _format_of(path, fmt) == "csv":
+        stored = spark.read.option("header", True).csv(path)
+    elif all_columns:
+        stored = spark.read.format(fmt or "parquet").load(path)
     else:
-        df = reader.format(fmt).load(path)
-    return spread_across_cores(df) if spread else df
+        stored = spark.read.schema(RAW_EVENT_SCHEMA).format(fmt or "parquet").load(path)
+    known = [F.col(f"`{c}`") if c in stored.columns else F.lit(None) for c in RAW_EVENT_COLUMNS]
+    more = [c for c in stored.columns if c not in RAW_EVENT_COLUMNS] if all_columns else []
+    df = stored.select(
+        *(c.cast("string").alias(name) for c, name in zip(known, RAW_EVENT_COLUMNS)),
+        *(F.col(f"`{c}`").cast("string").alias(c) for c in more),
+    )
+    return df.repartition(partitions) if partitions else df
 
 
 def read_item_factors(spark: SparkSession, path: str) -> DataFrame:
@@ -116,8 +114,8 @@ class TableDir:
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
-    def shop_events(self) -> DataFrame:
-        return read_raw_events(self.spark, self.path("shop_events"), "parquet")
+    def shop_events(self, all_columns: bool = False) -> DataFrame:
+        return read_raw_events(self.spark, self.path("shop_events"), "parquet", all_columns=all_columns)
 
     def item_factors(self) -> DataFrame:
         return read_item_factors(self.spark, self.path("item_factors"))

@@ -117,20 +117,18 @@ def stream_event_type_counts(job: StreamJob, available_now: bool = True) -> Data
     return table.read()
 
 
-def stream_daily_sessions(job: StreamJob, lateness_days: int = 3, available_now: bool = True) -> DataFrame | None:
-    """Distinct sessions per UTC day, accepting events up to ``lateness_days`` late.
+def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+    """Distinct sessions per UTC day, where a late event still corrects its own day.
 
-    The watermark runs on the event's day with a delay of the lateness plus
-    one day (the width of a day bucket, since Spark counts a row exactly at
-    the watermark as late): every event at most ``lateness_days`` late is
-    still counted, and a day's state is dropped once no such event can come.
+    No event is ever too late, so the sessions of all days stay in the state
+    store; the result doesn't depend on how the log is cut into batches, and a
+    date far in the future changes no other day.
     """
     typed = job.stream().select(parse_event_time("event_time").alias("event_time"), "user_session")
     days = typed.where(F.col("event_time").isNotNull()).select(
         F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 86400) * 86400).alias("day"), "user_session"
     )
-    visits = days.withWatermark("day", f"{lateness_days + 1} days").dropDuplicates(["day", "user_session"])
-    counts = visits.groupBy("day").agg(F.count("user_session").alias("sessions"))
+    counts = days.dropDuplicates(["day", "user_session"]).groupBy("day").agg(F.count("user_session").alias("sessions"))
     table = job.table("daily_sessions", ["date"], buckets=4)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -315,6 +313,19 @@ class VisitState:
         self.products = job.table(f"{name}_state/products", ["product_id"], buckets)
         self.pairs = job.table(f"{name}_state/pairs", ["user_id", "product_id"], buckets, bucket_by=["user_id"])
         self.eligible = job.table(f"{name}_state/eligible", ["product_id"], buckets)
+        self.kept: DataFrame | None = None
+
+    def eligible_now(self) -> DataFrame | None:
+        """The products that the batch at hand leaves eligible; between batches, the stored ones."""
+        return self.eligible.read() if self.kept is None else self.kept
+
+    def finish(self) -> None:
+        """Store the list of eligible products, once everything that follows from its changes is published.
+
+        A batch that stops before this point finds the same changes when it is replayed.
+        """
+        self.eligible.sync(self.kept)
+        self.kept = None
 
     def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Fold one batch of updated visit totals in; return (touched users, products whose eligibility flipped)."""
@@ -334,11 +345,11 @@ class VisitState:
             old, new = before.select("product_id"), after.select("product_id")
             flipped = old.exceptAll(new).unionByName(new.exceptAll(old))
         flipped = flipped.checkpoint(eager=True)
-        self.eligible.sync(after)
+        self.kept = after.checkpoint(eager=True)
         return batch.select("user_id").distinct(), flipped
 
     def eligible_pairs(self, pairs: DataFrame) -> DataFrame:
-        ids = self.eligible.read()
+        ids = self.eligible_now()
         return pairs.join(ids.select("product_id"), "product_id", "left_semi")
 
 
@@ -358,6 +369,7 @@ def run_visit_state(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         users, flipped = state.apply(batch)
         publish(state, users, flipped)
+        state.finish()
 
     job.run(totals, f"{name}_visits", on_batch, available_now=available_now)
     return state
@@ -413,7 +425,7 @@ def stream_interaction_matrix(
     newest = job.table("newest_event", ["k"], buckets=1)
 
     def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
-        latest = state.eligible.read().agg(F.max("last_date").alias("newest"))
+        latest = state.eligible_now().agg(F.max("last_date").alias("newest"))
         newest.replace(latest.select(F.lit(0).alias("k"), "newest"))
 
     state = run_visit_state(job, "interactions", publish, settings, origin, available_now=available_now)
@@ -431,7 +443,7 @@ def stream_popular_products(
     table = job.table("popular_products", ["product_id"], buckets=1)
 
     def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
-        products = state.products.read().join(state.eligible.read().select("product_id"), "product_id", "left_semi")
+        products = state.products.read().join(state.eligible_now().select("product_id"), "product_id", "left_semi")
         counts = products.select("product_id", F.col("sessions").alias("unique_combinations"))
         table.replace(top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc()))
 

@@ -10,7 +10,7 @@ from clickwise.sources.events import RAW_EVENT_SCHEMA
 def event_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the raw log files of ``folder`` matching ``pattern``, oldest first, as all-string rows."""
+    """Stream the raw log, one file or the files of ``folder`` matching ``pattern``, oldest first, as all-string rows."""
     reader = (
         spark.readStream.schema(RAW_EVENT_SCHEMA)
         .option("pathGlobFilter", pattern)

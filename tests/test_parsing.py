@@ -47,3 +47,10 @@ def test_parse_rules(spark, ansi, zone):
     assert (signs.event_time, signs.product_id, signs.category_id, signs.price, signs.user_id) == (None,) * 5
     assert all(v is None for k, v in rows[5].asDict().items() if k != "event_type")
     assert len(rows) == len(RAW)
+
+
+def test_a_final_newline_is_malformed(spark):
+    # made-up row whose texts all end in a newline
+    row = ("2025-11-30 23:59:59 UTC\n", "view", "12\n", "3\n", None, None, "1.5\n", "7\n", "s")
+    typed = parse_events(spark.createDataFrame([row], RAW_EVENT_SCHEMA)).first()
+    assert [typed[c] for c in ("event_time", "product_id", "category_id", "price", "user_id")] == [None] * 5
