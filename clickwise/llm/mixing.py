@@ -107,7 +107,8 @@ def mixture_cuts(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", toke
     earlier = Window.partitionBy(*levels).orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
     close = close.withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     last = close.filter("before < rest").groupBy(*levels).agg(F.max("place").alias("last"))
-    return matched(leaves, last, levels, "left").select(*levels, "tokens", "budget", "whole_epochs", "last")
+    cuts = matched(leaves, last, levels, "left").select(*levels, "tokens", "budget", "whole_epochs", "last")
+    return staged(cuts, "mixture-cuts")  # a plain table, so Spark can broadcast it or split a large source in the join
 
 
 def take_mixture(docs: DataFrame, cuts: DataFrame, mixture: Mixture, id_col: str = "doc_id") -> DataFrame:
