@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from clickwise.llm.frames import bytes_udf, text_bytes
+from clickwise.llm.frames import bytes_udf, staged, text_bytes
 from clickwise.llm.vocabularies import Vocabulary
 
 CACHE_SCHEMA = (
@@ -55,7 +55,8 @@ def count_tokens(
     )
     counted.write.mode("append").parquet(cache)
 
-    counts = stored().groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    # A plain table, so Spark can split a text with many copies in the join.
+    counts = staged(stored().groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
     keyed = docs.select(
         F.col(id_col), F.octet_length(content).cast("long").alias("n_bytes"), F.unhex(F.sha2(content, 256)).alias("content")
     )
