@@ -41,6 +41,43 @@ def product_codes(enriched: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.select(F.col("product_id").cast("bigint").alias("product_id"), "category_code")
 
 
+def explain_recommendations(
+    answers: DataFrame, requests: DataFrame, trail: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """For every product served to a user, the part of the user's history in that product's category code.
+
+    Codes match whole, regardless of case and of spaces around them. The share is
+    NULL for a product without a code and for a user without history.
+    """
+
+    def plain(code: str):
+        return F.trim(F.lower(code))
+
+    asked = requests.where(F.col("user_id").isNotNull()).select("request_id", "user_id").distinct()
+    codes = profiles.select(F.col("product_id").cast("bigint").alias("product_id"), "category_code")
+    by_code = trail.groupBy("user_id", plain("category_code").alias("_code")).agg(F.count(F.lit(1)).alias("_matching"))
+    totals = by_code.groupBy("user_id").agg(F.sum("_matching").alias("_events"))
+    rows = (
+        answers.select("request_id", "product_id", "rank")
+        .join(asked, "request_id")
+        .join(codes, "product_id", "left")
+        .withColumn("_code", plain("category_code"))
+        .join(totals, "user_id", "left")
+        .join(by_code, ["user_id", "_code"], "left")
+    )
+    matching = F.when(F.col("category_code").isNotNull(), F.coalesce("_matching", F.lit(0)))
+    return rows.select(
+        "request_id",
+        "user_id",
+        "product_id",
+        "rank",
+        "category_code",
+        F.coalesce("_events", F.lit(0)).alias("user_events"),
+        matching.alias("matching_events"),
+        (matching / F.col("_events")).alias("share"),
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 USER_TRAIL_SQL = f"""

@@ -230,11 +230,16 @@ def category_price_quartiles(
     runs over distinct prices only; ``approx_category_price_quartiles`` is the
     bounded-memory alternative for categories too large to sort.
     """
-    counted = _priced_products(products).groupBy("category_id", "price").agg(F.count(F.lit(1)).alias("k"))
-    running = Window.partitionBy("category_id").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("category_id")
+    return _with_iqr(price_quartiles(_priced_products(products), "category_id"), settings)
+
+
+def price_quartiles(prices: DataFrame, *keys: str) -> DataFrame:
+    """Exact quartiles of ``price`` within each group of ``keys``, with the number of prices as ``n``."""
+    counted = prices.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("k"))
+    running = Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
     ranked = counted.select(
-        "category_id",
+        *keys,
         "price",
         F.sum("k").over(running).alias("cum"),
         F.sum("k").over(whole).alias("n"),
@@ -243,10 +248,9 @@ def category_price_quartiles(
     def nth(p: float):
         return F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * F.col("n")), F.col("price")))
 
-    quartiles = ranked.groupBy("category_id").agg(
-        nth(0.25).alias("q1"), nth(0.5).alias("median"), nth(0.75).alias("q3")
+    return ranked.groupBy(*keys).agg(
+        F.first("n").alias("n"), nth(0.25).alias("q1"), nth(0.5).alias("median"), nth(0.75).alias("q3")
     )
-    return _with_iqr(quartiles, settings)
 
 
 def approx_category_price_quartiles(

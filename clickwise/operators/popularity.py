@@ -16,9 +16,9 @@ from clickwise.config import ServingSettings
 from clickwise.operators.features import ENRICH_EVENTS_SQL, PRODUCT_PROFILES_SQL
 
 
-def _visits(enriched: DataFrame, *keys: str) -> DataFrame:
-    rows = enriched.where(F.col("user_session").isNotNull())
-    return rows.groupBy(*keys).agg(F.count_distinct("user_id", "user_session").alias("unique_combinations"))
+def visit_counts(enriched: DataFrame, *keys: str) -> DataFrame:
+    """Distinct (user, session) visits per key; events without a session count as none."""
+    return enriched.groupBy(*keys).agg(F.count_distinct("user_id", "user_session").alias("unique_combinations"))
 
 
 def top_n_with_rank(df: DataFrame, n: int, *order) -> DataFrame:
@@ -33,7 +33,7 @@ def top_n_with_rank(df: DataFrame, n: int, *order) -> DataFrame:
 
 def popular_products(enriched: DataFrame, n: int = ServingSettings.popular_size) -> DataFrame:
     """The n products with most distinct (user, session) visits, ranked 1..n (ties: smaller id)."""
-    visits = _visits(enriched, "product_id")
+    visits = visit_counts(enriched, "product_id")
     return top_n_with_rank(visits, n, F.col("unique_combinations").desc(), F.col("product_id").asc())
 
 
@@ -41,9 +41,9 @@ def approx_popular_products(
     enriched: DataFrame, n: int = ServingSettings.popular_size, rsd: float = 0.01
 ) -> DataFrame:
     """Approximate popular list from per-product HyperLogLog++ sketches of visits."""
-    rows = enriched.where(F.col("user_session").isNotNull())
-    visits = rows.groupBy("product_id").agg(
-        F.approx_count_distinct(F.struct("user_id", "user_session"), rsd).cast("double").alias("unique_combinations")
+    visit = F.when(F.col("user_session").isNotNull(), F.struct("user_id", "user_session"))
+    visits = enriched.groupBy("product_id").agg(
+        F.approx_count_distinct(visit, rsd).cast("double").alias("unique_combinations")
     )
     return top_n_with_rank(visits, n, F.col("unique_combinations").desc(), F.col("product_id").asc())
 
@@ -54,7 +54,7 @@ def popular_per_category(enriched: DataFrame, top: int = ServingSettings.per_cat
     Spark runs ``rank() <= top`` as a window group limit, cutting each
     category to its leaders before and after the shuffle.
     """
-    visits = _visits(enriched, "category_id", "product_id")
+    visits = visit_counts(enriched, "category_id", "product_id")
     w = Window.partitionBy("category_id").orderBy(F.col("unique_combinations").desc())
     ranked = visits.select("category_id", "product_id", "unique_combinations", F.rank().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= top)
@@ -70,8 +70,9 @@ def top_purchased_products(profiles: DataFrame, n: int = 50) -> DataFrame:
 POPULAR_PRODUCTS_SQL = f"""
 SELECT product_id, unique_combinations,
        CAST(row_number() OVER (ORDER BY unique_combinations DESC, product_id) AS INTEGER) AS rank
-FROM (SELECT product_id, count(DISTINCT (user_id, user_session)) AS unique_combinations
-      FROM ({ENRICH_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY product_id)
+FROM (SELECT product_id, count(DISTINCT (user_id, user_session)) FILTER (WHERE user_session IS NOT NULL)
+               AS unique_combinations
+      FROM ({ENRICH_EVENTS_SQL}) GROUP BY product_id)
 ORDER BY unique_combinations DESC, product_id LIMIT 50
 """
 
@@ -79,8 +80,9 @@ POPULAR_PER_CATEGORY_SQL = f"""
 SELECT * FROM (
   SELECT category_id, product_id, unique_combinations,
          CAST(rank() OVER (PARTITION BY category_id ORDER BY unique_combinations DESC) AS INTEGER) AS rank
-  FROM (SELECT category_id, product_id, count(DISTINCT (user_id, user_session)) AS unique_combinations
-        FROM ({ENRICH_EVENTS_SQL}) WHERE user_session IS NOT NULL GROUP BY category_id, product_id))
+  FROM (SELECT category_id, product_id,
+               count(DISTINCT (user_id, user_session)) FILTER (WHERE user_session IS NOT NULL) AS unique_combinations
+        FROM ({ENRICH_EVENTS_SQL}) GROUP BY category_id, product_id))
 WHERE rank <= 5
 """
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickwise.config import ProductScoreWeights, ServingSettings, UserScoreWeights
 from clickwise.functions.vectors import dot
+from clickwise.operators.explain import USER_TRAIL_SQL
 from clickwise.operators.features import PRODUCT_FEATURES_SQL, PRODUCT_PROFILES_SQL, USER_FEATURES_SQL
 from clickwise.operators.interactions import INTERACTION_MATRIX_SQL
 from clickwise.operators.neighbours import NEAREST_PRODUCTS_EXACT_SQL
@@ -134,11 +135,12 @@ def recommend_for_known_users(
     settings: ServingSettings = ServingSettings(),
     weights: UserScoreWeights = UserScoreWeights(),
     corrected: bool = False,
+    keep_seen: bool = False,
 ) -> DataFrame:
-    """Candidates, re-ranking and seen-product removal for users with factors."""
+    """Candidates, re-ranking and, unless ``keep_seen``, seen-product removal for users with factors."""
     candidates = user_candidates(users, item_factors, settings.user_candidates).drop("position")
     scored = score_user_candidates(candidates, profiles, user_feats, weights, corrected)
-    return remove_seen(scored, matrix)
+    return scored if keep_seen else remove_seen(scored, matrix)
 
 
 def recommend_for_users(
@@ -151,10 +153,13 @@ def recommend_for_users(
     settings: ServingSettings = ServingSettings(),
     weights: UserScoreWeights = UserScoreWeights(),
     corrected: bool = False,
+    keep_seen: bool = False,
 ) -> DataFrame:
     """Products for each requesting user known to the model."""
     users = known_requested_users(requests, user_factors)
-    return recommend_for_known_users(users, item_factors, profiles, user_feats, matrix, settings, weights, corrected)
+    return recommend_for_known_users(
+        users, item_factors, profiles, user_feats, matrix, settings, weights, corrected, keep_seen
+    )
 
 
 def product_score(
@@ -466,3 +471,15 @@ SELECT request_id, product_id, score,
        source
 FROM a
 """
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH s AS ({SERVE_RECOMMENDATIONS_SQL}), t AS ({USER_TRAIL_SQL}),
+r AS (SELECT DISTINCT request_id, user_id FROM serve_requests WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, lower(trim(category_code)) AS code, count(*) AS n FROM t GROUP BY ALL),
+n AS (SELECT user_id, count(*) AS n FROM t GROUP BY user_id)
+SELECT r.request_id, r.user_id, s.product_id, s.rank, p.category_code, coalesce(n.n, 0) AS user_events,
+       CASE WHEN p.category_code IS NOT NULL THEN coalesce(c.n, 0) END AS matching_events,
+       CASE WHEN p.category_code IS NOT NULL THEN coalesce(c.n, 0) / n.n END AS share
+FROM s JOIN r USING (request_id) LEFT JOIN ({PRODUCT_PROFILES_SQL}) p ON p.product_id = s.product_id
+LEFT JOIN n ON n.user_id = r.user_id LEFT JOIN c ON c.user_id = r.user_id AND c.code = lower(trim(p.category_code))
+"""

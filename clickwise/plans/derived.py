@@ -23,16 +23,20 @@ from clickwise.sources.tables import new_run_dir, read_table, write_table
 
 
 class ShopTables:
-    """Lazily derived tables of a folder holding shop_events and the model tables."""
+    """Lazily derived tables of a folder holding shop_events and the model tables.
+
+    ``log`` takes the place of the folder's event log.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str = "",
         interaction: InteractionSettings = InteractionSettings(),
         serving: ServingSettings = ServingSettings(),
         lsh: LshSettings = LshSettings(),
         stage: bool = True,
+        log: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -41,6 +45,7 @@ class ShopTables:
         self.serving = serving
         self.lsh = lsh
         self.stage = stage
+        self.log = log
         self._stage_dir: str | None = None
 
     def write(self, name: str, df: DataFrame, **options) -> DataFrame:
@@ -58,7 +63,7 @@ class ShopTables:
     # inputs
     @cached_property
     def raw(self) -> DataFrame:
-        return self.tables.shop_events()
+        return self.tables.shop_events() if self.log is None else self.log
 
     @cached_property
     def requests(self) -> DataFrame:

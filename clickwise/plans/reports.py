@@ -1,8 +1,9 @@
 """One function per report or table, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder of parquet tables named ``<table>.parquet``
-(shop_events, item_factors, user_factors, serve_requests). Every function
-returns a lazy DataFrame over the whole tables.
+(shop_events, item_factors, user_factors, serve_requests, store_purchases). Every function
+covers the whole tables. Shared steps are written once when it is called; what
+it returns is read or computed when used.
 """
 
 from __future__ import annotations
@@ -13,20 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import (
     cleaning,
+    evaluation,
     explain,
     factors,
     features,
     interactions,
     neighbours,
     popularity,
+    price_drift,
     profiling,
     ranking,
+    together,
     training,
 )
 from clickwise.plans.derived import ShopTables
-from clickwise.plans.serving import ServingBundle, serve, write_answers
+from clickwise.plans.backtest import backtest
+from clickwise.plans.serving import ServingBundle, serve, serve_and_write, write_answers
 from clickwise.plans.training import train_recommender as run_training
 from clickwise.config import DEFAULT_QUALITY_LIMITS
+from clickwise.sources.csv_files import export_csv
 from clickwise.sources.tables import new_run_dir, read_table
 from clickwise.streaming import jobs as streams
 
@@ -141,6 +147,19 @@ def product_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ShopTables(spark, tables_dir).profiles
 
 
+def category_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return price_drift.category_price_drift(t.clean, t.products)
+
+
+def export_feature_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and product features as CSV files, checked by reading them back; returns the products."""
+    t = ShopTables(spark, tables_dir)
+    out = new_run_dir(spark, "feature-files")
+    export_csv(t.write("user_features", t.users), os.path.join(out, "user_features"))
+    return export_csv(t.profiles, os.path.join(out, "product_features"))
+
+
 # interactions
 def event_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ShopTables(spark, tables_dir).decay
@@ -188,6 +207,14 @@ def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return popularity.top_purchased_products(ShopTables(spark, tables_dir).profiles)
 
 
+def viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share visits, written in order of product for lookups."""
+    t = ShopTables(spark, tables_dir)
+    visits = t.write("product_visits", together.product_visits(t.enriched))
+    found = together.viewed_together(visits).repartitionByRange("product_id")
+    return t.write("viewed_together", found, sort_within=["product_id", "rank"])
+
+
 # explanations
 def user_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
@@ -265,7 +292,7 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     recs = ranking.recommend_for_known_users(t.user_factors, t.item_factors, t.profiles, t.users, t.matrix, t.serving)
     keyed = recs.withColumn("user_bucket", ranking.user_bucket("user_id"))
-    written = t.write("user_recommendations", keyed, partition_by=["user_bucket"], sort_within=["user_id"])
+    written = t.write("user_recommendations", keyed, partition_by=["user_bucket"], sort_within=["user_bucket", "user_id"])
     return written.drop("user_bucket")
 
 
@@ -295,18 +322,33 @@ def serve_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, out).drop("request_date")
 
 
+def _answers(t: ShopTables) -> DataFrame:
+    return t.write("answers", serve(t.requests, ServingBundle.from_tables(t), t.serving, materialise=True))
+
+
+def served_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far served lists agree with what people bought after their request."""
+    t = ShopTables(spark, tables_dir)
+    return evaluation.served_list_quality(_answers(t), t.requests, t.tables.store_purchases(), t.user_factors)
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return explain.explain_recommendations(_answers(t), t.requests, explain.user_trail(t.enriched, t.requests), t.profiles)
+
+
 # model training
 def fit_implicit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    split = interactions.train_test_split(t.matrix).persist()
+    split = interactions.train_test_split(t.matrix)
     model = training.fit_implicit_als(split)
-    model.write().overwrite().save(os.path.join(new_run_dir(spark, "als"), "als_model"))
+    model.write().save(os.path.join(new_run_dir(spark, "als"), "als_model"))
     return training.factor_table(model)
 
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    split = interactions.train_test_split(t.matrix).persist()
+    split = interactions.train_test_split(t.matrix)
     return training.holdout_metrics(split, training.fit_implicit_als(split))
 
 
@@ -322,6 +364,18 @@ def train_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_training(t.raw, new_run_dir(spark, "train"))
 
 
+def retrain_and_serve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tune and train on the log, then answer the requests from the saved run alone."""
+    t = ShopTables(spark, tables_dir)
+    run = new_run_dir(spark, "retrain")
+    run_training(t.raw, run, DEFAULT_QUALITY_LIMITS, tune=True)
+    return serve_and_write(spark, t.requests, run, os.path.join(run, "answers"), score_seen=True)
+
+
+def backtest_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest(ShopTables(spark, tables_dir).raw)
+
+
 # streaming: each runs the log folder as a stream until it has caught up
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_event_type_counts(_stream_job(spark, tables_dir, "stream-event-types"))

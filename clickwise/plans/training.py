@@ -8,10 +8,12 @@ one computation. The folder layout is the serving bundle:
     quality/              data-quality report of the raw log
     quarantine/           rejected raw rows with their reason
     clean_events/         cleaned log, partitioned by event date
+    enriched_events/      cleaned events with relative prices
     product_profiles/     product features used for ranking
     product_features/     per-product features (category lookups)
     user_features/        per-user features
     interactions/         the interaction matrix (training and seen filter)
+    als_grid/             with ``tune``: every setting's score
     als_model/            the fitted MLlib ALS model
     product_vectors/      item factors with unit vectors
     lsh_model/            the fitted LSH index
@@ -35,20 +37,6 @@ from clickwise.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-TABLES = (
-    "quality",
-    "quarantine",
-    "clean_events",
-    "product_features",
-    "product_profiles",
-    "user_features",
-    "interactions",
-    "product_vectors",
-    "popular_products",
-    "popular_per_category",
-)
-
-
 def _stage(spark: SparkSession, df: DataFrame, out: str, name: str, **kw) -> DataFrame:
     path = os.path.join(out, name)
     write_table(df, path, **kw)
@@ -65,11 +53,14 @@ def train_recommender(
     lsh: LshSettings = LshSettings(),
     serving: ServingSettings = ServingSettings(),
     train_share: float = 0.8,
+    tune: bool = False,
 ) -> DataFrame:
     """Run the whole training job into the folder ``out``; return the product vectors.
 
     ``quality_limits`` maps quality rules to the largest acceptable share of
     rows; with ``on_quality="raise"`` a breach stops the job before training.
+    With ``tune``, a grid search chooses the model's settings and the winner is
+    fitted to the whole matrix; otherwise ``als`` is fitted to ``train_share`` of it.
     """
     spark = raw.sparkSession
     quality = _stage(spark, cleaning.validate_event_log(raw), out, "quality")
@@ -82,7 +73,7 @@ def train_recommender(
 
     products = _stage(spark, features.product_features(clean), out, "product_features")
     prices = features.relative_prices(products, features.category_price_quartiles(products))
-    enriched = features.enrich_events(clean, prices)
+    enriched = _stage(spark, features.enrich_events(clean, prices), out, "enriched_events")
     categories = features.smoothed_category_rates(features.category_features(clean), features.global_rates(raw))
     profiles = _stage(spark, features.product_profiles(products, prices, categories), out, "product_profiles")
     _stage(spark, features.user_features(enriched), out, "user_features")
@@ -97,14 +88,17 @@ def train_recommender(
         spark, popularity.popular_per_category(enriched, serving.per_category_rank), out, "popular_per_category"
     )
 
-    split = interactions.train_test_split(matrix, train_share, als.seed)
-    model = training.fit_implicit_als(split, als)
-    model.write().overwrite().save(os.path.join(out, "als_model"))
+    if tune:
+        scores, model = training.tune_als_grid(spark, matrix, als)
+        _stage(spark, scores, out, "als_grid")
+    else:
+        model = training.fit_implicit_als(interactions.train_test_split(matrix, train_share, als.seed), als)
+    model.write().save(os.path.join(out, "als_model"))
     model = ALSModel.load(os.path.join(out, "als_model"))
 
     vectors = neighbours.item_vectors(training.model_item_factors(model))
     vectors = _stage(spark, vectors, out, "product_vectors")
     index = neighbours.fit_lsh(vectors, lsh)
-    index.write().overwrite().save(os.path.join(out, "lsh_model"))
+    index.write().save(os.path.join(out, "lsh_model"))
     log.info("training run written to %s", out)
     return vectors.select(F.col("product_id").cast("int").alias("product_id"), "features", "norm_vector")

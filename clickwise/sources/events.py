@@ -51,6 +51,16 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
+PURCHASE_SCHEMA = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType(), True),
+        T.StructField("purchased_at", T.TimestampType(), True),
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("product_id", T.LongType(), True),
+    ]
+)
+
+
 def _format_of(path: str, fmt: str | None) -> str:
     if fmt:
         return fmt
@@ -101,6 +111,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)
 
 
+def read_purchases(spark: SparkSession, path: str) -> DataFrame:
+    """Products bought while and after requests were served."""
+    return spark.read.schema(PURCHASE_SCHEMA).parquet(path)
+
+
 class TableDir:
     """A folder of parquet tables named ``<table>.parquet``.
 
@@ -125,3 +140,6 @@ class TableDir:
 
     def serve_requests(self) -> DataFrame:
         return read_requests(self.spark, self.path("serve_requests"))
+
+    def store_purchases(self) -> DataFrame:
+        return read_purchases(self.spark, self.path("store_purchases"))

@@ -2,7 +2,7 @@
 
 Tables are Parquet directories, so every write stores its schema and every
 read gets it back without inference. Writes refuse to replace an existing
-table unless the caller asks for it.
+table.
 """
 
 from __future__ import annotations
@@ -16,21 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(
     df: DataFrame,
     path: str,
-    mode: str = "errorifexists",
     partition_by: list[str] | tuple[str, ...] | None = None,
     sort_within: list[str] | tuple[str, ...] | None = None,
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    The default mode fails when the table exists, so a feature table is never
-    silently replaced; pass ``mode="overwrite"`` to replace on purpose.
+    It fails when the path exists: a table is never replaced.
+    Rows are gathered by ``partition_by``, and adaptive execution deals a large
+    partition out to several tasks, so a busy day isn't written by one.
     """
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode)
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -41,6 +41,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, in whatever store it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return [status.getPath().toString() for status in found or []]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job outputs: ``spark.checkpoint.dir``.
 

@@ -20,9 +20,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,7 @@ from clickwise.operators.features import PRODUCT_FEATURES_SQL, USER_FEATURES_SQL
 from clickwise.operators.interactions import INTERACTION_MATRIX_SQL, interaction_strength
 from clickwise.operators.popularity import POPULAR_PRODUCTS_SQL, top_n_with_rank
 from clickwise.operators.profiling import DAILY_SESSIONS_SQL
+from clickwise.sources.tables import matching_paths, remove_own_folder
 from clickwise.streaming.keyed_table import KeyedTable
 from clickwise.streaming.sources import event_stream
 
@@ -72,8 +73,8 @@ class StreamJob:
     def run(self, frame: DataFrame, name: str, publish, output_mode: str = "update", available_now: bool = True):
         """Start the streaming query; with ``available_now`` wait until it has caught up.
 
-        Each micro-batch is written once under the checkpoint folder (by batch
-        id, so a replay overwrites it) and ``publish`` reads that copy: every
+        Each micro-batch is written once under the shared checkpoint folder
+        and ``publish`` reads that copy, which is removed afterwards: every
         further action reads Parquet instead of re-running the batch's scan,
         typing and stateful step.
         """
@@ -81,9 +82,10 @@ class StreamJob:
         staging = os.path.join(self.checkpoints, name, "batches")
 
         def materialised(batch: DataFrame, batch_id: int) -> None:
-            path = os.path.join(staging, f"batch_id={batch_id}")
-            batch.write.mode("overwrite").parquet(path)
+            path = os.path.join(staging, f"{batch_id}-{uuid.uuid4().hex}")
+            batch.write.parquet(path)
             publish(spark.read.parquet(path), batch_id)
+            remove_own_folder(spark, path)
 
         writer = (
             frame.writeStream.queryName(f"{name}_{os.path.basename(self.out.rstrip('/'))}")
@@ -521,10 +523,9 @@ def read_clean_events_sink(job: StreamJob) -> DataFrame | None:
     """The cleaned events table the sink maintains (non-cart rows plus kept carts)."""
     spark = job.spark
     carts = job.table(os.path.join("clean_events", "carts"), list(CART_KEY)).read()
-    try:
-        rows = spark.read.parquet(os.path.join(job.out, "clean_events", "rows")).select(*EVENT_COLUMNS)
-    except AnalysisException:
-        rows = None
+    path = os.path.join(job.out, "clean_events", "rows")
+    stored = matching_paths(spark, os.path.join(path, "event_date=*"))
+    rows = spark.read.parquet(path).select(*EVENT_COLUMNS) if stored else None
     parts = [p.select(*EVENT_COLUMNS) for p in (rows, carts) if p is not None]
     if not parts:
         return None

@@ -1,26 +1,35 @@
-"""A Parquet table keyed by some columns, updated in place by key.
+"""A Parquet table keyed by some columns, updated by key.
 
-Rows are spread over hash buckets of the key (a ``_bucket`` partition
-column). An upsert reads only the buckets its rows fall into, merges, and
-rewrites just those buckets with dynamic partition overwrite. Upserts carry
-absolute values, never increments, so replaying a micro-batch after a
-failure writes the same rows again and changes nothing.
+Rows are spread over hash buckets of the key (a ``_bucket`` partition column).
+An update writes the buckets it changes to a new folder, then a new list of
+each bucket's current folder. Readers follow the newest complete list, so a
+job that stops anywhere in between leaves the table as it was. Updates carry
+absolute values, never increments, so replaying a micro-batch changes nothing.
+
+Nothing is removed: folders that the newest list doesn't name can be deleted
+once nobody reads an older state.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.sources.tables import matching_paths
+
 BUCKET = "_bucket"
 
 
 class KeyedTable:
     """``keys`` identify a row; ``bucket_by`` (a subset of them, all keys by
-    default) chooses its bucket, so rows sharing those columns can be read together."""
+    default) chooses its bucket, so rows sharing those columns can be read together.
+
+    One job at a time may update a table.
+    """
 
     def __init__(
         self,
@@ -39,93 +48,85 @@ class KeyedTable:
     def _bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
+    def _lists(self) -> list[str]:
+        """Complete lists of current folders, oldest first."""
+        return sorted(os.path.dirname(p) for p in matching_paths(self.spark, f"{self.path}/lists/*/_SUCCESS"))
+
+    def _folders(self) -> dict[int, str]:
+        """Each bucket's current folder, relative to the table."""
+        lists = self._lists()
+        return {r.bucket: r.folder for r in self.spark.read.parquet(lists[-1]).collect()} if lists else {}
+
+    def _rows(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """Current rows of the given buckets (of all by default), or None if they hold none."""
+        folders = self._folders()
+        wanted = folders if buckets is None else [b for b in buckets if b in folders]
+        paths = [f"{self.path}/{folders[b]}/{BUCKET}={b}" for b in wanted]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None while there are none."""
+        return self._rows()
+
     def rows_sharing(self, values: DataFrame) -> DataFrame | None:
         """Stored rows whose bucket columns equal a row of ``values`` (reads only those buckets)."""
-        stored = self._stored()
-        if stored is None:
-            return None
         wanted = values.select(*self.bucket_by).distinct()
-        touched = [r[0] for r in wanted.select(self._bucket_of()).distinct().collect()]
-        if not touched:
-            return stored.limit(0).drop(BUCKET)
-        rows = stored.where(F.col(BUCKET).isin(touched)).alias("_s")
-        w = wanted.alias("_w")
-        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(w[k]) for k in self.bucket_by])
-        return rows.join(w, cond, "left_semi").drop(BUCKET)
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def read(self) -> DataFrame | None:
-        """The current rows (without the bucket column), or None before the first write."""
-        stored = self._stored()
-        return None if stored is None else stored.drop(BUCKET)
+        rows = self._rows([r[0] for r in wanted.select(self._bucket_of()).distinct().collect()])
+        return None if rows is None else rows.join(wanted, self._same(rows, wanted, self.bucket_by), "left_semi")
 
-    def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
-        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.keys])
+    @staticmethod
+    def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+        return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in columns])
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, kept: dict[int, str]) -> None:
+        """Store ``rows`` in a new folder and make it current, beside the ``kept`` buckets."""
+        version = len(self._lists())
+        folder = f"rows/{version:012d}-{uuid.uuid4().hex}"
         (
-            rows.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
+            rows.withColumn(BUCKET, self._bucket_of())
+            .hint("rebalance", BUCKET)
+            .write.partitionBy(BUCKET)
+            .parquet(f"{self.path}/{folder}")
         )
-
-    def _merge(self, changes: DataFrame, drop: DataFrame | None) -> None:
-        touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
-        if not touched:
+        written = matching_paths(self.spark, f"{self.path}/{folder}/{BUCKET}=*")
+        current = kept | {int(p.rsplit("=", 1)[1]): folder for p in written}
+        entries = self.spark.createDataFrame(list(current.items()), "bucket int, folder string")
+        entries.coalesce(1).write.parquet(f"{self.path}/lists/{version:012d}-{uuid.uuid4().hex}")
+
+    def _merge(self, keys: DataFrame, rows: DataFrame | None) -> None:
+        """Take out the rows with the given keys and put ``rows`` in."""
+        touched = [r[0] for r in keys.select(self._bucket_of()).distinct().collect()]
+        stored = self._rows(touched)
+        if not touched or (stored is None and rows is None):
             return
-        stored = self._stored()
-        if stored is None:
-            if drop is not None:
-                return
-            merged = changes
-        else:
-            current = stored.where(F.col(BUCKET).isin(touched))
-            keys = changes.select(*self.keys).alias("_k")
-            cur = current.alias("_c")
-            kept = cur.join(keys, self._same_key(cur, keys), "left_anti").select(*current.columns)
-            merged = kept if drop is not None else kept.unionByName(changes.select(*current.columns))
-            # materialise before overwriting the buckets it was read from
-            merged = merged.checkpoint(eager=True)
-        self._write(merged)
+        if stored is not None:
+            keys = keys.select(*self.keys)
+            kept = stored.join(keys, self._same(stored, keys, self.keys), "left_anti")
+            rows = kept if rows is None else kept.unionByName(rows)
+        self._write(rows, {b: f for b, f in self._folders().items() if b not in touched})
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the given rows by key (absolute values)."""
-        self._merge(rows.withColumn(BUCKET, self._bucket_of()), None)
+        rows = rows.persist()
+        self._merge(rows, rows)
+        rows.unpersist()
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys."""
-        changes = keys.select(*self.keys).withColumn(BUCKET, self._bucket_of())
-        self._merge(changes, changes)
+        self._merge(keys, None)
 
     def sync(self, snapshot: DataFrame) -> None:
-        """Make the table equal ``snapshot``, writing only rows that changed or vanished.
-
-        Both differences are materialised before anything is written, so no
-        read of the old buckets outlives their replacement.
-        """
+        """Make the table equal ``snapshot``, writing only buckets with rows that changed or vanished."""
         current = self.read()
         if current is None:
             self.upsert(snapshot)
             return
-        snapshot = snapshot.select(*current.columns).checkpoint(eager=True)
-        changed = snapshot.exceptAll(current).checkpoint(eager=True)
-        gone = current.select(*self.keys).alias("_c")
-        new = snapshot.select(*self.keys).alias("_n")
-        vanished = gone.join(new, self._same_key(gone, new), "left_anti").select(*self.keys).checkpoint(eager=True)
-        self.upsert(changed)
+        snapshot = snapshot.select(*current.columns)
+        gone, new = current.select(*self.keys), snapshot.select(*self.keys)
+        vanished = gone.join(new, self._same(gone, new, self.keys), "left_anti")
+        self.upsert(snapshot.exceptAll(current))
         self.delete(vanished)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table (for small published lists)."""
-        rows.withColumn(BUCKET, self._bucket_of()).repartition(1).write.mode("overwrite").partitionBy(
-            BUCKET
-        ).parquet(self.path)
+        self._write(rows, {})

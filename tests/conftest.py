@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("shop_events", "item_factors", "user_factors", "serve_requests")
+TABLES = ("shop_events", "item_factors", "user_factors", "serve_requests", "store_purchases")
 
 
 def data_root() -> str:

@@ -20,8 +20,6 @@ def test_write_refuses_to_replace(spark, scratch_dir):
         write_table(df, path)
     back = read_table(spark, path)
     assert back.schema == df.schema and back.collect() == df.collect()
-    write_table(df.selectExpr("product_id", "price * 2 AS price"), path, mode="overwrite")
-    assert read_table(spark, path).first().price == 5.0
 
 
 def test_csv_columns_are_found_by_name(spark, scratch_dir):
