@@ -35,8 +35,12 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote, with the table's schema."""
-    options = _FORMAT | {"emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
+    """Read what :func:`write_csv` wrote, with the table's schema.
+
+    Spark turns every text equal to ``nullValue`` into NULL, quoted or not, so
+    reading names one that no field holds; missing fields are NULL all the same.
+    """
+    options = _FORMAT | {"nullValue": "\0", "emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
