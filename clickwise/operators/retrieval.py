@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +43,12 @@ def _pairwise(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
 
 
 def _best_per_row(key: np.ndarray, ids: np.ndarray, k: int):
-    """Row and column of each row's k smallest keys, ties to the smaller id."""
+    """Row, column and rank of each row's k smallest keys, ties to the smaller id."""
     n_rows, n_cols = key.shape
     kk = min(k, n_cols)
     if kk <= 0 or n_rows == 0:
         empty = np.zeros(0, dtype=np.int64)
-        return empty, empty
+        return empty, empty, empty
     if kk < n_cols:
         kth = np.partition(key, kk - 1, axis=1)[:, kk - 1]
         rows, cols = np.nonzero(key <= kth[:, None])
@@ -59,34 +59,37 @@ def _best_per_row(key: np.ndarray, ids: np.ndarray, k: int):
     first = np.searchsorted(rows, rows, side="left")
     rank = np.arange(len(rows)) - first
     keep = rank < kk
-    return rows[keep], cols[keep]
+    return rows[keep], cols[keep], rank[keep]
 
 
-_FOUND = pa.schema([("qid", pa.int64()), ("iid", pa.int64()), ("score", pa.float64())])
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    """The vectors of a block as rows of one array."""
-    values = table["f"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(len(table), -1)
-
-
-def _score_block(metric: str, k: int):
-    def run(queries: pa.Table, items: pa.Table) -> pa.Table:
+def _score_block(metric: str, k: int, final: bool):
+    def run(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(items) == 0:
-            return _FOUND.empty_table()
-        q, x = _matrix(queries), _matrix(items)
-        q_ids, i_ids = queries["qid"].to_numpy(), items["iid"].to_numpy()
+            return pd.DataFrame({"qid": [], "iid": [], "score": [], "position": []}).astype(
+                {"qid": "int64", "iid": "int64", "score": "float64", "position": "int32"}
+            )
+        q = np.asarray(queries["f"].tolist(), dtype=np.float64)
+        x = np.asarray(items["f"].tolist(), dtype=np.float64)
+        q_ids = queries["qid"].to_numpy(dtype=np.int64)
+        i_ids = items["iid"].to_numpy(dtype=np.int64)
         step = max(1, _CHUNK_ELEMENTS // max(1, len(x)))
         parts = []
         for start in range(0, len(q), step):
             qc = q[start : start + step]
             value = _pairwise(qc, x, metric)
             key = -value if metric == DOT else value
-            rows, cols = _best_per_row(key, i_ids, k)
-            found = [q_ids[start + rows], i_ids[cols], value[rows, cols]]
-            parts.append(pa.Table.from_arrays([pa.array(column) for column in found], schema=_FOUND))
-        return pa.concat_tables(parts)
+            rows, cols, rank = _best_per_row(key, i_ids, k)
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "qid": q_ids[start + rows],
+                        "iid": i_ids[cols],
+                        "score": value[rows, cols],
+                        "position": (rank + 1).astype(np.int32) if final else np.zeros(len(rows), np.int32),
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
@@ -97,7 +100,7 @@ def blocked_top_k(
     k: int,
     metric: str = DOT,
     query_block_rows: int = 4096,
-    item_block_rows: int = 131072,
+    item_block_rows: int = 16384,
 ) -> DataFrame:
     """k best items per query: highest dot product, or smallest Euclidean distance.
 
@@ -124,11 +127,14 @@ def blocked_top_k(
         F.col("f"),
         F.pmod(F.xxhash64("iid"), F.lit(i_blocks)).alias("ib"),
     ).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>")))
+    final = i_blocks == 1
     scored = (
         q.groupBy("qb", "ib")
         .cogroup(x.groupBy("qb", "ib"))
-        .applyInArrow(_score_block(metric, k), "qid bigint, iid bigint, score double")
+        .applyInPandas(_score_block(metric, k, final), "qid bigint, iid bigint, score double, position int")
     )
+    if final:
+        return scored
     direction = F.col("score").desc() if metric == DOT else F.col("score").asc()
     w = Window.partitionBy("qid").orderBy(direction, F.col("iid").asc())
     ranked = scored.select("qid", "iid", "score", F.row_number().over(w).alias("position"))
