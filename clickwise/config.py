@@ -79,8 +79,6 @@ class LshSettings:
     num_hash_tables: int = 5
     bucket_length: float = 0.1
     seed: int = 42
-    # distance threshold of the similarity join; unit vectors are at most 2 apart
-    max_distance: float = 2.0001
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 Exact search uses :func:`clickwise.operators.retrieval.blocked_top_k` with
 Euclidean distance between unit vectors. The approximate path fits MLlib's
-``BucketedRandomProjectionLSH`` and uses its distributed similarity join, so
-only pairs sharing a bucket in some hash table are ever compared.
+``BucketedRandomProjectionLSH``; only products sharing a bucket in some hash
+table are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickwise.config import LshSettings, ServingSettings
 from clickwise.functions.vectors import as_doubles, unit
 from clickwise.operators.explain import requested_products
-from clickwise.operators.retrieval import EUCLIDEAN, blocked_top_k
+from clickwise.operators.retrieval import EUCLIDEAN, best_in_blocks, best_overall, blocked_top_k
 
 NEIGHBOUR_COLUMNS = ("anchor_id", "product_id", "dist_col")
 
@@ -58,10 +58,6 @@ def all_product_neighbours(vectors: DataFrame, k: int = ServingSettings.product_
     return exact_neighbours(vectors, vectors, k)
 
 
-def _lsh_input(vectors: DataFrame, id_name: str) -> DataFrame:
-    return vectors.select(F.col("product_id").alias(id_name), array_to_vector("norm_vector").alias("v"))
-
-
 def fit_lsh(vectors: DataFrame, settings: LshSettings = LshSettings()) -> BucketedRandomProjectionLSHModel:
     """Fit the Euclidean random-projection LSH index on unit product vectors."""
     lsh = BucketedRandomProjectionLSH(
@@ -71,16 +67,19 @@ def fit_lsh(vectors: DataFrame, settings: LshSettings = LshSettings()) -> Bucket
         bucketLength=settings.bucket_length,
         seed=settings.seed,
     )
-    return lsh.fit(_lsh_input(vectors, "product_id"))
+    return lsh.fit(vectors.select(array_to_vector("norm_vector").alias("v")))
+
+
+def _hashed(model: BucketedRandomProjectionLSHModel, vectors: DataFrame) -> DataFrame:
+    """``vectors`` with the ``bucket`` of each in each ``hash_table``."""
+    hashed = model.transform(vectors.withColumn("v", array_to_vector("norm_vector")))
+    exploded = hashed.select(*vectors.columns, F.posexplode("hashes").alias("hash_table", "h"))
+    return exploded.select(*vectors.columns, "hash_table", vector_to_array("h")[0].cast("bigint").alias("bucket"))
 
 
 def lsh_buckets(model: BucketedRandomProjectionLSHModel, vectors: DataFrame) -> DataFrame:
     """Each product's bucket in each hash table: ``product_id, hash_table, bucket``."""
-    hashed = model.transform(_lsh_input(vectors, "product_id"))
-    exploded = hashed.select("product_id", F.posexplode("hashes").alias("hash_table", "h"))
-    return exploded.select(
-        "product_id", "hash_table", vector_to_array("h")[0].cast("bigint").alias("bucket")
-    )
+    return _hashed(model, vectors).select("product_id", "hash_table", "bucket")
 
 
 def lsh_neighbours(
@@ -88,38 +87,42 @@ def lsh_neighbours(
     anchors: DataFrame,
     vectors: DataFrame,
     k: int = ServingSettings.product_candidates,
-    settings: LshSettings = LshSettings(),
+    piece_rows: int = 16_384,
 ) -> DataFrame:
-    """Up to k nearest candidates per anchor among the pairs the index proposes.
+    """Up to k nearest candidates per anchor among the products that share a hash bucket with it.
 
     Distances are exact; a true neighbour that shares no bucket with the
-    anchor in any table is missed.
+    anchor in any table is missed. A bucket may hold a large part of all
+    products: its rows are dealt to pieces of about ``piece_rows``, each piece of
+    anchors meets each piece of products, and only the k nearest of each meeting are kept.
     """
-    pairs = model.approxSimilarityJoin(
-        _lsh_input(anchors, "anchor_id"),
-        _lsh_input(vectors, "product_id"),
-        settings.max_distance,
-        distCol="dist_col",
-    )
-    flat = pairs.select(
-        F.col("datasetA.anchor_id").alias("anchor_id"),
-        F.col("datasetB.product_id").alias("product_id"),
-        F.col("dist_col"),
+
+    bucket = ["hash_table", "bucket"]
+    vector = F.col("norm_vector").alias("f")
+    queries = _hashed(model, anchors).select(F.col("product_id").alias("qid"), vector, *bucket)
+    items = _hashed(model, vectors).select(F.col("product_id").alias("iid"), vector, *bucket)
+    pieces = lambda rows, name: rows.groupBy(*bucket).agg(F.ceil(F.count("*") / F.lit(piece_rows)).alias(name))
+    sizes = pieces(queries, "q_pieces").join(pieces(items, "i_pieces"), bucket)
+    own = lambda id_name, n: F.pmod(F.xxhash64(id_name), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    q = queries.join(sizes, bucket).select("qid", "f", *bucket, own("qid", "q_pieces").alias("qp"), every("i_pieces").alias("ip"))
+    x = items.join(sizes, bucket).select("iid", "f", *bucket, own("iid", "i_pieces").alias("ip"), every("q_pieces").alias("qp"))
+    found = best_in_blocks(q, x, [*bucket, "qp", "ip"], k, EUCLIDEAN).distinct()
+    return best_overall(found, k, EUCLIDEAN).select(
+        F.col("qid").alias("anchor_id"), F.col("iid").alias("product_id"), F.col("score").alias("dist_col")
     )
-    w = Window.partitionBy("anchor_id").orderBy(F.col("dist_col").asc(), F.col("product_id").asc())
-    return flat.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
 def similar_products_lsh(vectors: DataFrame, requests: DataFrame, settings: LshSettings = LshSettings(), k: int = 50):
     """Approximate k nearest products of each requested product through the hash index."""
     model = fit_lsh(vectors, settings)
-    return lsh_neighbours(model, requested_anchors(vectors, requests), vectors, k, settings)
+    return lsh_neighbours(model, requested_anchors(vectors, requests), vectors, k)
 
 
 def all_product_neighbours_lsh(vectors: DataFrame, settings: LshSettings = LshSettings(), k: int = 50):
     """Approximate k nearest products of every product through the hash index."""
     model = fit_lsh(vectors, settings)
-    return lsh_neighbours(model, vectors, vectors, k, settings)
+    return lsh_neighbours(model, vectors, vectors, k)
 
 
 def neighbour_recall(exact: DataFrame, approx: DataFrame) -> DataFrame:

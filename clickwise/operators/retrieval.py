@@ -1,12 +1,12 @@
 """Exact top-k retrieval over factor vectors, blocked for any table size.
 
 Both sides are split into hash blocks of bounded size. Every (query block,
-item block) pair meets in one cogrouped task, which scores the block with a
-numpy matrix product (or exact Euclidean distances) and emits only each
-query's k best items of that block. A final window keeps each query's k best
-over all item blocks. Memory per task is bounded by the block sizes, the
-shuffle carries vectors plus at most k candidates per query and item block,
-and no all-pairs table is ever materialised.
+item block) pair meets in one cogrouped task, which scores the block with numpy
+(dot products or Euclidean distances) and emits only each query's k best items
+of that block; items too short to be among them are skipped. A final window
+keeps each query's k best over all item blocks. Memory per task is bounded by
+the block sizes, the shuffle carries vectors plus at most k candidates per
+query and item block, and no all-pairs table is ever materialised.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ EUCLIDEAN = "euclidean"
 
 # query-item scores held at once per task
 _CHUNK_ELEMENTS = 4_000_000
+_FOUND = pa.schema([("qid", pa.int64()), ("iid", pa.int64()), ("score", pa.float64())])
 
 
 def _pairwise(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
@@ -43,64 +44,86 @@ def _pairwise(q: np.ndarray, x: np.ndarray, metric: str) -> np.ndarray:
 
 
 def _best_per_row(key: np.ndarray, ids: np.ndarray, k: int):
-    """Row, column and rank of each row's k smallest keys, ties to the smaller id."""
-    n_rows, n_cols = key.shape
-    kk = min(k, n_cols)
-    if kk <= 0 or n_rows == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
-    if kk < n_cols:
-        kth = np.partition(key, kk - 1, axis=1)[:, kk - 1]
+    """Row and column of each row's k smallest keys, ties to the smaller id."""
+    if k < key.shape[1]:
+        kth = np.partition(key, k - 1, axis=1)[:, k - 1]
         rows, cols = np.nonzero(key <= kth[:, None])
     else:
         rows, cols = np.nonzero(np.ones_like(key, dtype=bool))
     order = np.lexsort((ids[cols], key[rows, cols], rows))
     rows, cols = rows[order], cols[order]
-    first = np.searchsorted(rows, rows, side="left")
-    rank = np.arange(len(rows)) - first
-    keep = rank < kk
-    return rows[keep], cols[keep], rank[keep]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") < k
+    return rows[keep], cols[keep]
 
 
-def _score_block(metric: str, k: int, final: bool):
-    def run(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+def _matrix(table: pa.Table) -> np.ndarray:
+    """The vectors of a block as rows of one array."""
+    values = table["f"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64).reshape(len(table), -1)
+
+
+def _long_enough(q: np.ndarray, x: np.ndarray, lengths: np.ndarray, k: int) -> int:
+    """How many of the items, longest first, can be among the k largest dot products of any query.
+
+    A dot product is at most the product of both lengths, so the k-th best of
+    the longest items bounds how short an item may be.
+    """
+    some = _pairwise(q, x[: 4 * k], DOT)
+    if some.shape[1] < k:
+        return len(x)
+    kth = -np.partition(-some, k - 1, axis=1)[:, k - 1]
+    q_lengths = np.linalg.norm(q, axis=1)
+    least = np.min(np.divide(kth, q_lengths, out=np.zeros_like(kth), where=q_lengths > 0))
+    return int(np.searchsorted(-lengths, -least * (1 - 1e-9), side="right")) if least > 0 else len(x)
+
+
+def _score_block(metric: str, k: int):
+    def run(queries: pa.Table, items: pa.Table) -> pa.Table:
         if len(queries) == 0 or len(items) == 0:
-            return pd.DataFrame({"qid": [], "iid": [], "score": [], "position": []}).astype(
-                {"qid": "int64", "iid": "int64", "score": "float64", "position": "int32"}
-            )
-        q = np.asarray(queries["f"].tolist(), dtype=np.float64)
-        x = np.asarray(items["f"].tolist(), dtype=np.float64)
-        q_ids = queries["qid"].to_numpy(dtype=np.int64)
-        i_ids = items["iid"].to_numpy(dtype=np.int64)
-        step = max(1, _CHUNK_ELEMENTS // max(1, len(x)))
+            return _FOUND.empty_table()
+        q, x = _matrix(queries), _matrix(items)
+        q_ids, i_ids = queries["qid"].to_numpy(), items["iid"].to_numpy()
+        lengths = np.linalg.norm(x, axis=1)
+        if metric == DOT:
+            longest = np.argsort(-lengths)
+            x, i_ids, lengths = x[longest], i_ids[longest], lengths[longest]
+        step = max(1, _CHUNK_ELEMENTS // len(x))
         parts = []
         for start in range(0, len(q), step):
             qc = q[start : start + step]
-            value = _pairwise(qc, x, metric)
-            key = -value if metric == DOT else value
-            rows, cols, rank = _best_per_row(key, i_ids, k)
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "qid": q_ids[start + rows],
-                        "iid": i_ids[cols],
-                        "score": value[rows, cols],
-                        "position": (rank + 1).astype(np.int32) if final else np.zeros(len(rows), np.int32),
-                    }
-                )
-            )
-        return pd.concat(parts, ignore_index=True)
+            n = _long_enough(qc, x, lengths, k) if metric == DOT else len(x)
+            value = _pairwise(qc, x[:n], metric)
+            rows, cols = _best_per_row(-value if metric == DOT else value, i_ids[:n], k)
+            found = [q_ids[start + rows], i_ids[cols], value[rows, cols]]
+            parts.append(pa.Table.from_arrays([pa.array(column) for column in found], schema=_FOUND))
+        return pa.concat_tables(parts)
 
     return run
 
 
+def best_in_blocks(queries: DataFrame, items: DataFrame, block: list[str], k: int, metric: str) -> DataFrame:
+    """Each query's k best items among those with the same ``block`` columns: ``qid, iid, score``."""
+    return (
+        queries.groupBy(*block)
+        .cogroup(items.groupBy(*block))
+        .applyInArrow(_score_block(metric, k), "qid bigint, iid bigint, score double")
+    )
+
+
+def best_overall(found: DataFrame, k: int, metric: str) -> DataFrame:
+    """Each query's k best of the items found in all blocks, with their ``position`` from 1."""
+    direction = F.col("score").desc() if metric == DOT else F.col("score").asc()
+    w = Window.partitionBy("qid").orderBy(direction, F.col("iid").asc())
+    return found.select("qid", "iid", "score", F.row_number().over(w).alias("position")).where(F.col("position") <= k)
+
+
 def blocked_top_k(
     queries: DataFrame,
     items: DataFrame,
     k: int,
     metric: str = DOT,
     query_block_rows: int = 4096,
-    item_block_rows: int = 16384,
+    item_block_rows: int = 262_144,
 ) -> DataFrame:
     """k best items per query: highest dot product, or smallest Euclidean distance.
 
@@ -108,34 +131,17 @@ def blocked_top_k(
     id and an array of numbers, all of one length. Ties go to the smaller
     item id. Returns ``qid, iid, score, position`` (position 1..k).
 
-    Block counts come from two row counts, so a block never exceeds the
-    given row bounds however large the tables grow.
+    Block counts come from two row counts, so a block stays near the given row
+    bounds however large the tables grow. Large item blocks keep the number of
+    candidates low, small query blocks give more tasks.
     """
-    n_queries = queries.count()
-    n_items = items.count()
-    if n_queries == 0 or n_items == 0:
-        return queries.sparkSession.createDataFrame([], "qid bigint, iid bigint, score double, position int")
-    q_blocks = max(1, math.ceil(n_queries / query_block_rows))
-    i_blocks = max(1, math.ceil(n_items / item_block_rows))
+    q_blocks = max(1, math.ceil(queries.count() / query_block_rows))
+    i_blocks = max(1, math.ceil(items.count() / item_block_rows))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
     q = queries.select(
-        F.col("qid").cast("bigint").alias("qid"),
-        F.col("f"),
-        F.pmod(F.xxhash64("qid"), F.lit(q_blocks)).alias("qb"),
-    ).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)).cast("array<bigint>")))
+        F.col("qid").cast("bigint").alias("qid"), "f", F.pmod(F.xxhash64("qid"), F.lit(q_blocks)).alias("qb")
+    ).withColumn("ib", every(i_blocks))
     x = items.select(
-        F.col("iid").cast("bigint").alias("iid"),
-        F.col("f"),
-        F.pmod(F.xxhash64("iid"), F.lit(i_blocks)).alias("ib"),
-    ).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>")))
-    final = i_blocks == 1
-    scored = (
-        q.groupBy("qb", "ib")
-        .cogroup(x.groupBy("qb", "ib"))
-        .applyInPandas(_score_block(metric, k, final), "qid bigint, iid bigint, score double, position int")
-    )
-    if final:
-        return scored
-    direction = F.col("score").desc() if metric == DOT else F.col("score").asc()
-    w = Window.partitionBy("qid").orderBy(direction, F.col("iid").asc())
-    ranked = scored.select("qid", "iid", "score", F.row_number().over(w).alias("position"))
-    return ranked.where(F.col("position") <= k)
+        F.col("iid").cast("bigint").alias("iid"), "f", F.pmod(F.xxhash64("iid"), F.lit(i_blocks)).alias("ib")
+    ).withColumn("qb", every(q_blocks))
+    return best_overall(best_in_blocks(q, x, ["qb", "ib"], k, metric), k, metric)

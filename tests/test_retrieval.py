@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clickwise.operators import neighbours
 from clickwise.operators.retrieval import DOT, EUCLIDEAN, blocked_top_k
 
 
@@ -50,3 +51,36 @@ def test_fewer_items_than_k(spark):
     queries = spark.createDataFrame([(7, [1.0, 1.0])], "qid bigint, f array<double>")
     got = blocked_top_k(queries, items, 50, DOT).collect()
     assert sorted((r.iid, r.position) for r in got) == [(1, 1), (2, 2)]
+
+
+def test_short_items_are_skipped_only_if_they_cannot_win(spark):
+    rng = np.random.default_rng(3)
+    x = np.round(rng.random((300, 4)) * np.geomspace(1, 1e-3, 300)[:, None], 4)
+    x[250] = x[3]  # a copy ties with the smaller id
+    q = np.vstack([np.eye(4), rng.random((6, 4)) - 0.5])
+    for part in (q[:4], q, np.vstack([q[:2], np.zeros((1, 4))])):
+        ids = list(range(len(part)))
+        queries = spark.createDataFrame([(i, part[i].tolist()) for i in ids], "qid bigint, f array<double>")
+        items = spark.createDataFrame([(i, x[i].tolist()) for i in range(300)], "iid bigint, f array<double>")
+        want = brute(part, x, ids, list(range(300)), 5, DOT)
+        got = blocked_top_k(queries, items, 5, DOT).orderBy("qid", "position").collect()
+        assert [(r.qid, r.iid) for r in got] == [(i, item) for i in ids for item, _ in want[i]]
+
+
+def test_no_items_or_no_queries(spark):
+    rows = spark.createDataFrame([(1, [1.0])], "id bigint, f array<double>")
+    none = rows.filter("id > 1")
+    for queries, items in ((rows, none), (none, rows)):
+        found = blocked_top_k(queries.withColumnRenamed("id", "qid"), items.withColumnRenamed("id", "iid"), 3)
+        assert found.count() == 0
+
+
+def test_hash_buckets_in_pieces_give_the_same_neighbours(spark):
+    rng = np.random.default_rng(4)
+    factors = [(i, rng.random(6).tolist()) for i in range(200)] + [(200, [0.0] * 6)]
+    vectors = neighbours.item_vectors(spark.createDataFrame(factors, "product_id int, features array<float>"))
+    model = neighbours.fit_lsh(vectors)
+    whole, pieces = (
+        {tuple(r) for r in neighbours.lsh_neighbours(model, vectors, vectors, 5, piece_rows=n).collect()} for n in (1000, 7)
+    )
+    assert whole == pieces and len({a for a, _, _ in whole}) == 201
