@@ -69,10 +69,15 @@ def requested_users(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
+def of_requesting_users(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose user is in the request log."""
+    users = requested_users(requests)
+    return rows.join(users, rows["user_id"] == users["user_id"], "left_semi")
+
+
 def user_history(matrix: DataFrame, requests: DataFrame) -> DataFrame:
     """Each requesting user's matrix rows, most purchased first, numbered by position."""
-    users = requested_users(requests)
-    rows = matrix.join(users, matrix["user_id"] == users["user_id"], "left_semi")
+    rows = of_requesting_users(matrix, requests)
     w = Window.partitionBy("user_id").orderBy(
         F.col("purchases").desc(), F.col("interaction").desc(), F.col("product_id").asc()
     )

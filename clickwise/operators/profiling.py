@@ -42,8 +42,13 @@ DISTINCT_COLUMNS = {
 
 
 def distinct_counts(raw: DataFrame) -> DataFrame:
-    """Exact distinct non-NULL raw texts of five id columns."""
-    return raw.agg(*[F.count_distinct(c).alias(name) for name, c in DISTINCT_COLUMNS.items()])
+    """Exact distinct non-NULL raw texts of five id columns.
+
+    Each count reads and shuffles its own column only; counted together, every
+    row would be copied once for each column.
+    """
+    counts = [raw.select(c).distinct().agg(F.count(c)).scalar().alias(name) for name, c in DISTINCT_COLUMNS.items()]
+    return raw.sparkSession.range(1).select(*counts)
 
 
 def approx_distinct_counts(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

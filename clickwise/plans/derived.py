@@ -94,9 +94,14 @@ class ShopTables:
     def prices(self) -> DataFrame:
         return features.relative_prices(self.products, self.quartiles)
 
+    @cached_property
+    def enriched_once(self) -> DataFrame:
+        """Enriched events for a single reader, whose filters then reach the clean events."""
+        return features.enrich_events(self.clean, self.prices)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._staged("enriched_events", features.enrich_events(self.clean, self.prices))
+        return self._staged("enriched_events", self.enriched_once)
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -125,12 +130,14 @@ class ShopTables:
     def decay(self) -> DataFrame:
         return interactions.event_decay(self.enriched, self.interaction)
 
+    @cached_property
+    def matrix_once(self) -> DataFrame:
+        """The interaction matrix for a single reader."""
+        return interactions.interaction_matrix(interactions.decayed_interactions(self.decay), self.interaction)
+
     @cached_property
     def matrix(self) -> DataFrame:
-        return self._staged(
-            "interaction_matrix",
-            interactions.interaction_matrix(interactions.decayed_interactions(self.decay), self.interaction),
-        )
+        return self._staged("interaction_matrix", self.matrix_once)
 
     # popularity
     @cached_property

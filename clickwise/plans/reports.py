@@ -78,7 +78,7 @@ def raw_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.session_funnel(ShopTables(spark, tables_dir).clean)
+    return profiling.session_funnel(cleaning.clean_events(ShopTables(spark, tables_dir).raw))
 
 
 # cleaning
@@ -136,7 +136,7 @@ def relative_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ShopTables(spark, tables_dir).enriched
+    return ShopTables(spark, tables_dir).enriched_once
 
 
 def smoothed_category_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,12 +174,14 @@ def interaction_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strongest_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return interactions.strongest_interactions(ShopTables(spark, tables_dir).matrix)
+    return interactions.strongest_interactions(ShopTables(spark, tables_dir).matrix_once)
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return interactions.user_history(t.matrix, t.requests)
+    events = interactions.of_requesting_users(t.decay, t.requests)
+    matrix = interactions.interaction_matrix(interactions.decayed_interactions(events), t.interaction)
+    return interactions.user_history(matrix, t.requests)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def popular_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return popularity.approx_popular_products(ShopTables(spark, tables_dir).enriched)
+    return popularity.approx_popular_products(ShopTables(spark, tables_dir).enriched_once)
 
 
 def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +212,7 @@ def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that share visits, written in order of product for lookups."""
     t = ShopTables(spark, tables_dir)
-    visits = t.write("product_visits", together.product_visits(t.enriched))
+    visits = t.write("product_visits", together.product_visits(t.enriched_once))
     found = together.viewed_together(visits).repartitionByRange("product_id")
     return t.write("viewed_together", found, sort_within=["product_id", "rank"])
 
@@ -218,28 +220,28 @@ def viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 # explanations
 def user_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return explain.user_trail(t.enriched, t.requests)
+    return explain.user_trail(t.enriched_once, t.requests)
 
 
 def user_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return explain.user_category_counts(explain.user_trail(t.enriched, t.requests))
+    return explain.user_category_counts(explain.user_trail(t.enriched_once, t.requests))
 
 
 def product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return explain.product_codes(t.enriched, t.requests)
+    return explain.product_codes(t.enriched_once, t.requests)
 
 
 # factor-based retrieval and ranking
 def predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return factors.predict_pairs(t.matrix, t.user_factors, t.item_factors)
+    return factors.predict_pairs(t.matrix_once, t.user_factors, t.item_factors)
 
 
 def prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return factors.prediction_error(factors.predict_pairs(t.matrix, t.user_factors, t.item_factors))
+    return factors.prediction_error(factors.predict_pairs(t.matrix_once, t.user_factors, t.item_factors))
 
 
 def item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
