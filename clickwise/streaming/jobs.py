@@ -70,6 +70,10 @@ class StreamJob:
     def table(self, name: str, keys, buckets: int = 16, bucket_by=None) -> KeyedTable:
         return KeyedTable(self.spark, os.path.join(self.out, name), keys, buckets, bucket_by)
 
+    def result(self, rows: DataFrame | None, schema: str) -> DataFrame:
+        """A published table, or an empty one while the log has given it no rows."""
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
     def run(self, frame: DataFrame, name: str, publish, output_mode: str = "update", available_now: bool = True):
         """Start the streaming query; with ``available_now`` wait until it has caught up.
 
@@ -84,7 +88,9 @@ class StreamJob:
         def materialised(batch: DataFrame, batch_id: int) -> None:
             path = os.path.join(staging, f"{batch_id}-{uuid.uuid4().hex}")
             batch.write.parquet(path)
-            publish(spark.read.parquet(path), batch_id)
+            stored = spark.read.schema(batch.schema).parquet(path)
+            if not stored.isEmpty():
+                publish(stored, batch_id)
             remove_own_folder(spark, path)
 
         writer = (
@@ -107,7 +113,7 @@ def _typed_accepted(raw: DataFrame) -> DataFrame:
 # --- raw counts ---------------------------------------------------------------
 
 
-def stream_event_type_counts(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+def stream_event_type_counts(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Running rows per raw event type (exact text, NULL as its own key)."""
     counts = job.stream().groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
     table = job.table("event_type_counts", ["event_type"], buckets=4)
@@ -116,10 +122,10 @@ def stream_event_type_counts(job: StreamJob, available_now: bool = True) -> Data
         table.upsert(batch)
 
     job.run(counts, "event_type_counts", publish, available_now=available_now)
-    return table.read()
+    return job.result(table.read(), "event_type string, events bigint")
 
 
-def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Distinct sessions per UTC day, where a late event still corrects its own day.
 
     No event is ever too late, so the sessions of all days stay in the state
@@ -137,14 +143,13 @@ def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFra
         table.upsert(batch.select(utc_date_string("day").alias("date"), "sessions"))
 
     job.run(counts, "daily_sessions", publish, available_now=available_now)
-    out = table.read()
-    return None if out is None else out.orderBy("date")
+    return job.result(table.read(), "date string, sessions bigint").orderBy("date")
 
 
 # --- cleaned counts -------------------------------------------------------------
 
 
-def stream_product_funnel(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+def stream_product_funnel(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Per-product views, carts (one per product, user and session) and purchases."""
     accepted = _typed_accepted(job.stream())
     is_cart = F.col("event_type") == CART
@@ -161,7 +166,7 @@ def stream_product_funnel(job: StreamJob, available_now: bool = True) -> DataFra
         table.upsert(batch)
 
     job.run(counts, "product_funnel", publish, available_now=available_now)
-    return table.read()
+    return job.result(table.read(), "product_id int, views bigint, carts bigint, purchases bigint")
 
 
 # --- visit state and what is derived from it --------------------------------------
@@ -387,7 +392,7 @@ def user_activity_rows(pairs: DataFrame) -> DataFrame:
     )
 
 
-def stream_user_activity(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+def stream_user_activity(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Per-user views, carts, purchases, first and last event of the enriched log, kept current.
 
     Each batch recomputes only the users it touched plus, when a product
@@ -409,7 +414,10 @@ def stream_user_activity(job: StreamJob, available_now: bool = True) -> DataFram
         table.delete(users.join(rows.select("user_id"), "user_id", "left_anti"))
 
     run_visit_state(job, "user_activity", publish, available_now=available_now)
-    return table.read()
+    return job.result(
+        table.read(),
+        "user_id int, views bigint, carts bigint, purchases bigint, first_date timestamp, last_date timestamp",
+    )
 
 
 def stream_interaction_matrix(
@@ -417,7 +425,7 @@ def stream_interaction_matrix(
     settings: InteractionSettings = InteractionSettings(),
     origin: dt.datetime = DECAY_ORIGIN,
     available_now: bool = True,
-) -> DataFrame | None:
+) -> DataFrame:
     """The interaction matrix of the enriched log, ready at any time.
 
     The pair table holds decay-invariant growth sums (only touched pairs are
@@ -433,14 +441,16 @@ def stream_interaction_matrix(
     state = run_visit_state(job, "interactions", publish, settings, origin, available_now=available_now)
     pairs, t = state.pairs.read(), newest.read()
     if pairs is None or t is None:
-        return None
+        return job.result(
+            None, "user_id int, product_id int, views double, carts double, purchases double, interaction double"
+        )
     growth = state.eligible_pairs(pairs).select("user_id", "product_id", "view_growth", "cart_growth", "purchase_growth")
     return matrix_from_growth(growth, t, settings, origin)
 
 
 def stream_popular_products(
     job: StreamJob, n: int = ServingSettings.popular_size, available_now: bool = True
-) -> DataFrame | None:
+) -> DataFrame:
     """The cold-start popularity list, replaced after every batch from the product table."""
     table = job.table("popular_products", ["product_id"], buckets=1)
 
@@ -450,16 +460,20 @@ def stream_popular_products(
         table.replace(top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc()))
 
     run_visit_state(job, "popular", publish, available_now=available_now)
-    out = table.read()
-    return None if out is None else out.select("product_id", "unique_combinations", "rank")
+    columns = "product_id int, unique_combinations bigint, rank int"
+    return job.result(table.read(), columns).select("product_id", "unique_combinations", "rank")
 
 
 # --- cleaned events sink ------------------------------------------------------------
 
 CART_KEY = ("product_id", "user_id", "user_session")
+CLEAN_EVENTS_SCHEMA = (
+    "event_time timestamp, event_type string, product_id int, category_id bigint, category_code string, "
+    "brand string, price double, user_id int, user_session string"
+)
 
 
-def stream_clean_events_sink(job: StreamJob, available_now: bool = True) -> DataFrame | None:
+def stream_clean_events_sink(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Ingest the log into a cleaned events table and a quarantine, exactly once.
 
     Per batch: rejected rows and non-cart rows land in partitions named by
@@ -519,24 +533,22 @@ def stream_clean_events_sink(job: StreamJob, available_now: bool = True) -> Data
     return read_clean_events_sink(job)
 
 
-def read_clean_events_sink(job: StreamJob) -> DataFrame | None:
+def read_clean_events_sink(job: StreamJob) -> DataFrame:
     """The cleaned events table the sink maintains (non-cart rows plus kept carts)."""
-    spark = job.spark
     carts = job.table(os.path.join("clean_events", "carts"), list(CART_KEY)).read()
+    carts = job.result(carts, CLEAN_EVENTS_SCHEMA).select(*EVENT_COLUMNS)
     path = os.path.join(job.out, "clean_events", "rows")
-    stored = matching_paths(spark, os.path.join(path, "event_date=*"))
-    rows = spark.read.parquet(path).select(*EVENT_COLUMNS) if stored else None
-    parts = [p.select(*EVENT_COLUMNS) for p in (rows, carts) if p is not None]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not matching_paths(job.spark, os.path.join(path, "event_date=*")):
+        return carts
+    return job.spark.read.parquet(path).select(*EVENT_COLUMNS).unionByName(carts)
 
 
 def read_quarantine(job: StreamJob) -> DataFrame:
-    return job.spark.read.parquet(os.path.join(job.out, "quarantine")).drop("batch_id")
+    """The rejected rows with their reasons."""
+    path = os.path.join(job.out, "quarantine")
+    stored = matching_paths(job.spark, os.path.join(path, "batch_id=*"))
+    rows = job.spark.read.parquet(path).drop("batch_id") if stored else None
+    return job.result(rows, ", ".join(f"{c} string" for c in (*EVENT_COLUMNS, "reason")))
 
 
 # --- reference SQL (DuckDB) for the final state after the whole log ---------------
