@@ -6,6 +6,10 @@ keys. This is done for several projections. Each order is cut into cells of
 equal size; a query is compared with the vectors of its own cell and the
 cells next to it, in double precision on the original vectors, and the best of
 all orders are merged.
+
+The members of a dense group are about equally near to any vector outside it,
+so a curve can't tell which of them are nearest. Every query therefore also
+meets all cells of the first order whose vectors lie closer together than usual.
 """
 
 from __future__ import annotations
@@ -15,19 +19,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.llm.frames import staged
 
+#: A cell is dense if its vectors spread less than this share of what those of the widest cell do.
+DENSE_SPREAD = 0.85
+
 
 @dataclass(frozen=True)
 class CurveSettings:
     """How many orders are searched, and how much of each.
 
     A query meets ``(2 * reach + 1) / cells`` of the vectors in every order,
-    whatever their number, which keeps recall from falling as they grow. Cells
-    have ``least_rows`` vectors, so there are fewer of them for a small table.
+    whatever their number, which keeps recall from falling as they grow, and
+    all dense cells of the first. Cells have ``least_rows`` vectors, so there
+    are fewer of them for a small table.
     """
 
     curves: int = 24
@@ -128,6 +138,19 @@ def _best(size: int, k: int):
     return run
 
 
+def dense_cells(members: DataFrame) -> list[int]:
+    """The cells of one order whose vectors lie close together; ``members`` has ``cell`` and ``vector``.
+
+    The spread of a cell is how far the mean of its vectors, each scaled to
+    length one, falls short of that length.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    unit = members.withColumn("length", length).select("cell", F.transform("vector", lambda x: x / F.col("length")).alias("unit"))
+    means = unit.groupBy("cell").agg(Summarizer.mean(array_to_vector("unit")).alias("mean")).collect()
+    spread = {r["cell"]: 1 - r["mean"].norm(2) for r in means}
+    return sorted(cell for cell, x in spread.items() if x < DENSE_SPREAD * max(spread.values()))
+
+
 def nearest_by_curves(
     vectors: DataFrame,
     is_query: Callable[[Column], Column],
@@ -171,11 +194,18 @@ def nearest_by_curves(
 
     place = F.posexplode(F.transform("keys", lambda key, c: F.size(F.filter(cuts[c], lambda x: x < key))))
     placed = keyed.select("id", "vector", place.alias("curve", "cell"))
-    asked = placed.join(queries.select("id").distinct(), "id").withColumn("part", F.pmod(F.hash("id"), F.lit(pieces)))
-    near = F.explode(F.sequence(F.col("cell") - settings.reach, F.col("cell") + settings.reach)).alias("cell")
-    every = F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
-    asked = asked.select("id", "vector", "curve", near, "part").withColumn("piece", every).withColumn("asked", F.lit(True))
-    others = placed.withColumn("piece", F.pmod(F.hash("id"), F.lit(pieces))).withColumn("part", every)
+    asked = placed.join(queries.select("id").distinct(), "id")
+    dense = F.array(*map(F.lit, dense_cells(placed.filter("curve = 0")))).cast("array<int>")
+    near = F.sequence(F.col("cell") - settings.reach, F.col("cell") + settings.reach)
+    near = F.explode(F.when(F.col("curve") == 0, F.array_union(near, dense)).otherwise(near)).alias("cell")
+    # All queries come to a dense cell, so they are dealt to more parts there.
+    crowded = (F.col("curve") == 0) & F.array_contains(dense, F.col("cell"))
+    parts = F.when(crowded, 1 + queries.count() // settings.piece_rows).otherwise(0)
+    parts = F.greatest(parts, F.lit(pieces)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    asked = asked.select("id", "vector", "curve", near).withColumn("part", F.pmod(F.hash("id"), parts))
+    asked = asked.withColumn("piece", every(F.lit(pieces))).withColumn("asked", F.lit(True))
+    others = placed.withColumn("piece", F.pmod(F.hash("id"), F.lit(pieces))).withColumn("part", every(parts))
     met = asked.unionByName(others.withColumn("asked", F.lit(False)))
     scores = met.groupBy("curve", "cell", "piece", "part").applyInArrow(
         _best(size, k + 1), "query long, found long, score double"

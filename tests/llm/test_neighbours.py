@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from clickwise.llm.curve_neighbours import CurveSettings, hilbert_keys, nearest_by_curves
 
@@ -39,6 +40,23 @@ def test_recall_and_odd_vectors(spark):
     assert np.mean([i in {v for v, _ in found[q].values()} for q, best in wanted.items() for i in best]) >= 0.9
 
 
+@pytest.mark.parametrize("share", [0.33, 0.6])
+def test_vectors_outside_a_dense_group_find_their_neighbours_in_it(spark, share):
+    draw = np.random.default_rng(5)
+    common = draw.normal(size=64)
+    dense = np.arange(6000) % 100 < 100 * share
+    vectors = common + draw.normal(size=(6000, 64)) * np.where(dense, 0.05, 1)[:, None]
+    order = draw.permutation(6000)
+    rows, outside = list(enumerate(vectors[order].tolist())), np.flatnonzero(~dense[order])
+    asked = set(outside[outside % 50 == 0].tolist())
+    found = {}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for r in nearest_by_curves(table, lambda i: i % 50 == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    recall = np.mean([i in found[q] for q, best in brute_force(rows, asked).items() for i in best])
+    assert recall >= 0.9, recall
+
+
 def test_copies_give_their_smallest_ids(spark):
     rows = [(i, [1.0, 2.0, 2.0]) for i in range(400)] + [(1000, [1.0, 2.0, 2.1]), (1001, [-1.0, 0.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
