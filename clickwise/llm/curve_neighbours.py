@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from clickwise.llm.frames import staged
 
 #: A cell is dense if its vectors spread less than this share of what those of the widest cell do.
-DENSE_SPREAD = 0.85
+DENSE_SPREAD = 0.75
 
 
 @dataclass(frozen=True)
@@ -80,14 +80,14 @@ def hilbert_keys(grid: np.ndarray, bits: int) -> np.ndarray:
 
 def curve_keys(unit: np.ndarray, settings: CurveSettings) -> np.ndarray:
     """A key for every vector (row) and curve (column)."""
-    size, top = unit.shape[1], (1 << settings.bits) - 1
+    size, steps = unit.shape[1], 1 << settings.bits
     keys = []
     for curve in range(settings.curves):
         draw = np.random.default_rng([settings.seed, curve])
         basis = np.linalg.qr(draw.normal(size=(size, min(size, settings.dimensions))))[0]
-        shift = draw.uniform(-0.5, 0.5, basis.shape[1])
+        shift = draw.uniform(0, steps, basis.shape[1])  # up to the whole grid, which is twice as wide to hold it
         place = (unit @ basis) * np.sqrt(size) / 4 + 0.5  # two standard deviations to either side fill the grid
-        keys.append(hilbert_keys(np.clip(np.floor(place * (top + 1) + shift), 0, top), settings.bits))
+        keys.append(hilbert_keys(np.floor(np.clip(place * steps, 0, steps - 1) + shift), settings.bits + 1))
     return np.stack(keys, axis=1)
 
 

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from clickwise.llm.curve_neighbours import CurveSettings, hilbert_keys, nearest_by_curves
+from clickwise.llm.curve_neighbours import CurveSettings, curve_keys, hilbert_keys, nearest_by_curves
 
 
 def brute_force(rows, asked, k=5):
@@ -26,6 +26,14 @@ def test_curve_visits_every_cell_by_single_steps():
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_each_curve_is_shifted_by_a_share_of_the_grid():
+    vectors = np.random.default_rng(2).normal(size=(500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    settings = CurveSettings(dimensions=1)
+    middles = np.median(curve_keys(vectors, settings), axis=0)
+    assert np.ptp(middles) > (1 << settings.bits) / 2
+
+
 def test_recall_and_odd_vectors(spark):
     draw = np.random.default_rng(4)
     rows = [(i, draw.normal(size=32).tolist()) for i in range(1500)]
