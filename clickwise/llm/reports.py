@@ -134,5 +134,5 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    groups = simhash.near_duplicates(table(spark, tables_dir, "documents"))
+    groups = simhash.near_duplicates(table(spark, tables_dir, "documents")).drop("group")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

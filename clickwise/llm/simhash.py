@@ -184,24 +184,38 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, words: int = 3, radius: int = 2, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The near-duplicate group of every document: ``id_col``, ``fingerprint``, ``component_id``.
+    """The near-duplicate group of every document: ``id_col``, ``fingerprint``, ``component_id``, ``group``.
 
     ``component_id`` is the smallest id reachable over links, the document's
-    own included. One row for each input row. Ids are whole numbers; rows
-    without an id get the group of documents with the same fingerprint, if any.
+    own included. ``group`` is the smallest fingerprint reachable, which tells
+    groups apart even if ids are missing or repeated. One row for each input
+    row. Ids are whole numbers; a group without any id has no ``component_id``.
     Null and empty texts have fingerprint 0 and are linked like others. An
     empty table gives an empty result; other columns are not read.
     """
     prints = staged(fingerprints(docs, words, seed, id_col, text_col), "fingerprints")
     classes = staged(prints.groupBy("fingerprint").agg(F.min(id_col).cast("long").alias("id")), "fingerprint-classes")
-    groups = smallest_reachable(near_links(classes.filter("id is not null"), radius))
-    known = classes.join(groups, "id", "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    links = near_links(classes.select("fingerprint", F.col("fingerprint").alias("id")), radius)
+    groups = smallest_reachable(links).withColumnRenamed("id", "fingerprint")
+    known = classes.join(groups, "fingerprint", "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("group")
     )
-    return prints.join(known, "fingerprint").select(id_col, "fingerprint", "component_id")
+    least = known.groupBy("group").agg(F.min("id").alias("component_id"))
+    known = known.join(least, "group").select("fingerprint", "component_id", "group")
+    return prints.join(known, "fingerprint").select(id_col, "fingerprint", "component_id", "group")
 
 
-def first_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that are the smallest of their near-duplicate group, one row for each id."""
-    first = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+def first_of_each_group(
+    docs: DataFrame, groups: DataFrame, words: int = 3, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    ``groups`` is what ``near_duplicates`` gives for the same ``words`` and
+    ``seed``. Documents are found again by id and fingerprint, so those without
+    an id, or with different texts under one id, stay if they are no near copies.
+    """
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col).alias(id_col), F.col("fingerprint").alias("print"))
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(f"first.{id_col}", "first.print")
+    printed = docs.withColumn("print", bytes_udf(lambda text: fingerprint(text, words, seed), "long", pa.int64())(text_bytes(text_col)))
+    same = printed[id_col].eqNullSafe(first[id_col]) & (printed["print"] == first["print"])
+    return printed.join(first, same, "left_semi").dropDuplicates([id_col, "print"]).drop("print")

@@ -77,3 +77,12 @@ def test_one_document_of_each_group_stays(spark):
     ids = [r["doc_id"] for r in kept.collect()]
     assert len(ids) == len(set(ids)) and 7 in ids and not {1, 2, 8, 9} & set(ids)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.first_of_each_group(docs, simhash.near_duplicates(docs)).collect()
+    wanted = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))
