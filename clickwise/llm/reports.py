@@ -8,7 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import curve_neighbours, mixing, outliers, packing, quality_model, secret_scan, simhash, url_rules
+from clickwise.llm import (
+    curve_neighbours,
+    html_text,
+    mixing,
+    outliers,
+    packing,
+    quality_model,
+    resampling,
+    secret_scan,
+    simhash,
+    url_rules,
+)
 from clickwise.llm import token_counts as counts
 from clickwise.llm.frames import bytes_udf, staged, table, text_bytes
 from clickwise.llm.vocabularies import Vocabulary
@@ -136,3 +147,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(table(spark, tables_dir, "documents")).drop("group")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document is like the benchmark texts, and the 5 % drawn for it."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
