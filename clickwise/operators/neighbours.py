@@ -3,20 +3,32 @@
 Exact search uses :func:`clickwise.operators.retrieval.blocked_top_k` with
 Euclidean distance between unit vectors. The approximate path fits MLlib's
 ``BucketedRandomProjectionLSH``; only products sharing a bucket in some hash
-table are compared, in blocks of bounded size.
+table are compared, in blocks of bounded size. In both, groups of products too
+far away to hold one of the nearest are skipped.
+
+``write_index`` stores the buckets with their products, partitioned so that a
+search for some products reads only the buckets these lie in.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH, BucketedRandomProjectionLSHModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.config import LshSettings, ServingSettings
 from clickwise.functions.vectors import as_doubles, unit
 from clickwise.operators.explain import requested_products
-from clickwise.operators.retrieval import EUCLIDEAN, best_in_blocks, best_overall, blocked_top_k
+from clickwise.operators.retrieval import (
+    EUCLIDEAN,
+    best_in_blocks,
+    best_overall,
+    blocked_top_k,
+    dealt_to_blocks,
+    pairs_in_blocks,
+)
+from clickwise.sources.tables import read_table, write_table
 
 NEIGHBOUR_COLUMNS = ("anchor_id", "product_id", "dist_col")
 
@@ -82,6 +94,34 @@ def lsh_buckets(model: BucketedRandomProjectionLSHModel, vectors: DataFrame) ->
     return _hashed(model, vectors).select("product_id", "hash_table", "bucket")
 
 
+BUCKET = ["hash_table", "bucket"]
+
+
+def _dealt_buckets(anchors: DataFrame, items: DataFrame, piece_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Hashed anchors and products with the pieces of their buckets, so that all of a bucket meet in blocks.
+
+    A bucket may hold a large part of all products: its rows are dealt to pieces of about ``piece_rows``.
+    """
+    vector = F.col("norm_vector").alias("f")
+    queries = anchors.select(F.col("product_id").alias("qid"), vector, *BUCKET)
+    items = items.select(F.col("product_id").alias("iid"), vector, *BUCKET)
+    pieces = lambda rows, name: rows.groupBy(*BUCKET).agg(F.ceil(F.count("*") / F.lit(piece_rows)).alias(name))
+    sizes = pieces(queries, "q_pieces").join(pieces(items, "i_pieces"), BUCKET)
+    own = lambda id_name, n: F.pmod(F.xxhash64(id_name), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    q = queries.join(sizes, BUCKET).select("qid", "f", *BUCKET, own("qid", "q_pieces").alias("qp"), every("i_pieces").alias("ip"))
+    x = items.join(sizes, BUCKET).select("iid", "f", *BUCKET, own("iid", "i_pieces").alias("ip"), every("q_pieces").alias("qp"))
+    return q, x
+
+
+def _nearest_in_buckets(anchors: DataFrame, items: DataFrame, k: int, piece_rows: int = 16_384) -> DataFrame:
+    """The k nearest products of each hashed anchor among those in its buckets."""
+    found = best_in_blocks(*_dealt_buckets(anchors, items, piece_rows), [*BUCKET, "qp", "ip"], k, EUCLIDEAN).distinct()
+    return best_overall(found, k, EUCLIDEAN).select(
+        F.col("qid").alias("anchor_id"), F.col("iid").alias("product_id"), F.col("score").alias("dist_col")
+    )
+
+
 def lsh_neighbours(
     model: BucketedRandomProjectionLSHModel,
     anchors: DataFrame,
@@ -92,25 +132,75 @@ def lsh_neighbours(
     """Up to k nearest candidates per anchor among the products that share a hash bucket with it.
 
     Distances are exact; a true neighbour that shares no bucket with the
-    anchor in any table is missed. A bucket may hold a large part of all
-    products: its rows are dealt to pieces of about ``piece_rows``, each piece of
-    anchors meets each piece of products, and only the k nearest of each meeting are kept.
+    anchor in any table is missed.
     """
+    return _nearest_in_buckets(_hashed(model, anchors), _hashed(model, vectors), k, piece_rows)
 
-    bucket = ["hash_table", "bucket"]
-    vector = F.col("norm_vector").alias("f")
-    queries = _hashed(model, anchors).select(F.col("product_id").alias("qid"), vector, *bucket)
-    items = _hashed(model, vectors).select(F.col("product_id").alias("iid"), vector, *bucket)
-    pieces = lambda rows, name: rows.groupBy(*bucket).agg(F.ceil(F.count("*") / F.lit(piece_rows)).alias(name))
-    sizes = pieces(queries, "q_pieces").join(pieces(items, "i_pieces"), bucket)
-    own = lambda id_name, n: F.pmod(F.xxhash64(id_name), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    q = queries.join(sizes, bucket).select("qid", "f", *bucket, own("qid", "q_pieces").alias("qp"), every("i_pieces").alias("ip"))
-    x = items.join(sizes, bucket).select("iid", "f", *bucket, own("iid", "i_pieces").alias("ip"), every("q_pieces").alias("qp"))
-    found = best_in_blocks(q, x, [*bucket, "qp", "ip"], k, EUCLIDEAN).distinct()
-    return best_overall(found, k, EUCLIDEAN).select(
-        F.col("qid").alias("anchor_id"), F.col("iid").alias("product_id"), F.col("score").alias("dist_col")
+
+def search_work(vectors: DataFrame, settings: LshSettings = LshSettings(), k: int = ServingSettings.product_candidates) -> DataFrame:
+    """How many pairs of products a search for all their neighbours compares: ``search, pairs, compared, share``.
+
+    ``search`` is ``exact`` or ``hash_index``. ``pairs`` counts all pairs of
+    products, ``share`` is the part of them that is compared; a pair that
+    shares several buckets counts each time.
+    """
+    everything = vectors.agg((F.count("*") * F.count("*")).alias("pairs"))
+    q, x = dealt_to_blocks(
+        vectors.select(F.col("product_id").alias("qid"), F.col("norm_vector").alias("f")),
+        vectors.select(F.col("product_id").alias("iid"), F.col("norm_vector").alias("f")),
+    )
+    model = fit_lsh(vectors, settings)
+    exact = pairs_in_blocks(q, x, ["qb", "ib"], k, EUCLIDEAN).withColumn("search", F.lit("exact"))
+    through_index = pairs_in_blocks(*_dealt_buckets(_hashed(model, vectors), _hashed(model, vectors), 16_384), [*BUCKET, "qp", "ip"], k, EUCLIDEAN)
+    work = exact.unionByName(through_index.withColumn("search", F.lit("hash_index")))
+    compared = work.groupBy("search").agg(F.sum("compared").alias("compared"))
+    return compared.join(F.broadcast(everything)).select("search", "pairs", "compared", (F.col("compared") / F.col("pairs")).alias("share"))
+
+
+def write_index(model: BucketedRandomProjectionLSHModel, vectors: DataFrame, path: str) -> None:
+    """Store the hash buckets of all products, to be searched by ``indexed_neighbours``.
+
+    ``buckets`` holds each product once for each hash table, partitioned by
+    table and bucket; ``products`` holds it once with all its buckets, in order of ids.
+    """
+    hashed = _hashed(model, vectors)
+    write_table(hashed.select("product_id", "norm_vector", *BUCKET), f"{path}/buckets", partition_by=BUCKET)
+    listed = hashed.groupBy("product_id").agg(
+        F.first("norm_vector").alias("norm_vector"), F.collect_list(F.struct(*BUCKET)).alias("buckets")
     )
+    write_table(listed.orderBy("product_id"), f"{path}/products")
+
+
+def indexed_neighbours(
+    spark: SparkSession, path: str, products: DataFrame, k: int = ServingSettings.product_candidates
+) -> DataFrame:
+    """Up to k nearest products of each of ``products`` (``product_id``) through a stored index.
+
+    Nothing is hashed: products bring their buckets along, and only the files of
+    those buckets are read. Products that the index doesn't know are left out.
+    """
+    stored = read_table(spark, f"{path}/products")
+    anchors = stored.join(products, stored["product_id"] == products["product_id"], "left_semi").select(
+        "product_id", "norm_vector", F.explode("buckets").alias("b")
+    ).select("product_id", "norm_vector", "b.*")
+    return _nearest_in_buckets(anchors, bucket_rows(spark, path, anchors), k)
+
+
+def bucket_rows(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """The products in the ``hash_table`` and ``bucket`` pairs of ``wanted``, reading only their files.
+
+    Unit vectors fall in at most ``2 / bucket_length + 2`` buckets of a table, so
+    their numbers fit in the filter.
+    """
+    tables: dict[int, list[int]] = {}
+    for row in wanted.select(*BUCKET).distinct().collect():
+        tables.setdefault(row["hash_table"], []).append(row["bucket"])
+    chosen = F.lit(False)
+    for table, buckets in sorted(tables.items()):
+        chosen = chosen | ((F.col("hash_table") == table) & F.col("bucket").isin(sorted(buckets)))
+    # Partition columns are read back in the narrowest type that fits.
+    found = read_table(spark, f"{path}/buckets").filter(chosen)
+    return found.withColumns({name: F.col(name).cast(wanted.schema[name].dataType) for name in BUCKET})
 
 
 def similar_products_lsh(vectors: DataFrame, requests: DataFrame, settings: LshSettings = LshSettings(), k: int = 50):

@@ -1,12 +1,14 @@
 """Exact top-k retrieval over factor vectors, blocked for any table size.
 
 Both sides are split into hash blocks of bounded size. Every (query block,
-item block) pair meets in one cogrouped task, which scores the block with numpy
-(dot products or Euclidean distances) and emits only each query's k best items
-of that block; items too short to be among them are skipped. A final window
-keeps each query's k best over all item blocks. Memory per task is bounded by
-the block sizes, the shuffle carries vectors plus at most k candidates per
-query and item block, and no all-pairs table is ever materialised.
+item block) pair meets in one cogrouped task, which scores it with numpy (dot
+products or Euclidean distances) and emits only each query's k best items of
+that block. Within a block, items lie in small groups of similar ones; a
+group's centre and radius bound how good any member can be, so groups that
+can't hold one of the k best are skipped. A final window keeps each query's k
+best over all item blocks. Memory per task is bounded by the block sizes, the
+shuffle carries vectors plus at most k candidates per query and item block, and
+no all-pairs table is ever materialised.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ EUCLIDEAN = "euclidean"
 
 # query-item scores held at once per task
 _CHUNK_ELEMENTS = 4_000_000
+# rows in a group of similar vectors
+_GROUP_ROWS = 32
 _FOUND = pa.schema([("qid", pa.int64()), ("iid", pa.int64()), ("score", pa.float64())])
 
 
@@ -62,45 +66,108 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return values.astype(np.float64).reshape(len(table), -1)
 
 
-def _long_enough(q: np.ndarray, x: np.ndarray, lengths: np.ndarray, k: int) -> int:
-    """How many of the items, longest first, can be among the k largest dot products of any query.
+def _similar(x: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Row numbers of ``x`` in groups of at most ``rows`` near each other: halves along the widest dimension."""
+    groups, open_groups = [], [np.arange(len(x))]
+    while open_groups:
+        group = open_groups.pop()
+        if len(group) <= rows:
+            groups.append(group)
+            continue
+        width = np.ptp(x[group], axis=0)
+        order = np.argpartition(x[group, width.argmax()], len(group) // 2)
+        open_groups += [group[order[: len(group) // 2]], group[order[len(group) // 2 :]]]
+    return groups
 
-    A dot product is at most the product of both lengths, so the k-th best of
-    the longest items bounds how short an item may be.
+
+class _ItemGroups:
+    """The items of a block in groups, with what bounds the scores of their members."""
+
+    def __init__(self, x: np.ndarray, axes: np.ndarray):
+        self.members = _similar(x @ axes, _GROUP_ROWS)
+        self.centres = np.array([x[m].mean(axis=0) for m in self.members])
+        self.radius = np.array([np.linalg.norm(x[m] - c, axis=1).max() for m, c in zip(self.members, self.centres)])
+
+    def least_keys(self, q: np.ndarray, metric: str) -> np.ndarray:
+        """For each query and group a value that no member's key (distance, or negative dot product) is below."""
+        if metric == DOT:
+            bound = -(q @ self.centres.T + np.outer(np.linalg.norm(q, axis=1), self.radius))
+        else:
+            bound = _pairwise(q, self.centres, EUCLIDEAN) - self.radius
+        return bound - 1e-9 * (1 + np.abs(bound))
+
+
+def _search(q: np.ndarray, x: np.ndarray, ids: np.ndarray, groups: _ItemGroups, k: int, metric: str):
+    """The k best items of each of a few similar queries, and how many items these were compared with.
+
+    Groups are taken by how good their members can be, ever more at a time,
+    until no group left can hold an item better than the k-th best of any query.
+    Returns query rows, item ids, scores, and the number of items.
     """
-    some = _pairwise(q, x[: 4 * k], DOT)
-    if some.shape[1] < k:
-        return len(x)
-    kth = -np.partition(-some, k - 1, axis=1)[:, k - 1]
-    q_lengths = np.linalg.norm(q, axis=1)
-    least = np.min(np.divide(kth, q_lengths, out=np.zeros_like(kth), where=q_lengths > 0))
-    return int(np.searchsorted(-lengths, -least * (1 - 1e-9), side="right")) if least > 0 else len(x)
+    bound = groups.least_keys(q, metric)
+    left = np.argsort(bound.min(axis=0))
+    rows, keys, found = np.empty(0, np.int64), np.empty(0), np.empty(0, ids.dtype)
+    take, compared = -(-2 * k // _GROUP_ROWS), 0
+    while len(left):
+        items = np.concatenate([groups.members[g] for g in left[:take]])
+        left = left[take:]
+        take = min(2 * take, max(1, _CHUNK_ELEMENTS // (len(q) * _GROUP_ROWS)))
+        compared += len(items)
+        key = _pairwise(q, x[items], metric)
+        key = -key if metric == DOT else key
+        r, c = _best_per_row(key, ids[items], k)
+        rows, keys, found = np.append(rows, r), np.append(keys, key[r, c]), np.append(found, ids[items[c]])
+        order = np.lexsort((found, keys, rows))
+        rows, keys, found = rows[order], keys[order], found[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left")
+        if compared >= k:
+            worst = keys[place == k - 1]
+            left = left[(bound[:, left] <= worst[:, None]).any(axis=0)]
+        rows, keys, found = (v[place < k] for v in (rows, keys, found))
+    return rows, found, -keys if metric == DOT else keys, compared
+
+
+def _searches(queries: pa.Table, items: pa.Table, k: int, metric: str):
+    """The results of ``_search`` for all queries of a block, a few similar ones at a time, with their ids."""
+    if len(queries) == 0 or len(items) == 0:
+        return
+    q, x = _matrix(queries), _matrix(items)
+    q_ids, ids = queries["qid"].to_numpy(), items["iid"].to_numpy()
+    # Along the axes in which the items differ most, groups are tightest.
+    axes = np.linalg.eigh(np.cov(x, rowvar=False).reshape(x.shape[1], -1))[1] if len(x) > 1 else np.eye(x.shape[1])
+    groups = _ItemGroups(x, axes)
+    for some in _similar(q @ axes, _GROUP_ROWS):
+        rows, found, scores, compared = _search(q[some], x, ids, groups, k, metric)
+        yield q_ids[some], rows, found, scores, compared
 
 
 def _score_block(metric: str, k: int):
     def run(queries: pa.Table, items: pa.Table) -> pa.Table:
-        if len(queries) == 0 or len(items) == 0:
-            return _FOUND.empty_table()
-        q, x = _matrix(queries), _matrix(items)
-        q_ids, i_ids = queries["qid"].to_numpy(), items["iid"].to_numpy()
-        lengths = np.linalg.norm(x, axis=1)
-        if metric == DOT:
-            longest = np.argsort(-lengths)
-            x, i_ids, lengths = x[longest], i_ids[longest], lengths[longest]
-        step = max(1, _CHUNK_ELEMENTS // len(x))
-        parts = []
-        for start in range(0, len(q), step):
-            qc = q[start : start + step]
-            n = _long_enough(qc, x, lengths, k) if metric == DOT else len(x)
-            value = _pairwise(qc, x[:n], metric)
-            rows, cols = _best_per_row(-value if metric == DOT else value, i_ids[:n], k)
-            found = [q_ids[start + rows], i_ids[cols], value[rows, cols]]
-            parts.append(pa.Table.from_arrays([pa.array(column) for column in found], schema=_FOUND))
+        parts = [_FOUND.empty_table()]
+        for ids, rows, found, scores, _ in _searches(queries, items, k, metric):
+            parts.append(pa.Table.from_arrays([pa.array(column) for column in (ids[rows], found, scores)], schema=_FOUND))
         return pa.concat_tables(parts)
 
     return run
 
 
+def _count_block(metric: str, k: int):
+    def run(queries: pa.Table, items: pa.Table) -> pa.Table:
+        compared = sum(len(ids) * n for ids, _, _, _, n in _searches(queries, items, k, metric))
+        return pa.table({"pairs": [len(queries) * len(items)], "compared": [compared]})
+
+    return run
+
+
+def pairs_in_blocks(queries: DataFrame, items: DataFrame, block: list[str], k: int, metric: str) -> DataFrame:
+    """For each block its number of ``pairs`` and how many ``best_in_blocks`` works out (``compared``)."""
+    return (
+        queries.groupBy(*block)
+        .cogroup(items.groupBy(*block))
+        .applyInArrow(_count_block(metric, k), "pairs bigint, compared bigint")
+    )
+
+
 def best_in_blocks(queries: DataFrame, items: DataFrame, block: list[str], k: int, metric: str) -> DataFrame:
     """Each query's k best items among those with the same ``block`` columns: ``qid, iid, score``."""
     return (
@@ -135,6 +202,14 @@ def blocked_top_k(
     bounds however large the tables grow. Large item blocks keep the number of
     candidates low, small query blocks give more tasks.
     """
+    q, x = dealt_to_blocks(queries, items, query_block_rows, item_block_rows)
+    return best_overall(best_in_blocks(q, x, ["qb", "ib"], k, metric), k, metric)
+
+
+def dealt_to_blocks(
+    queries: DataFrame, items: DataFrame, query_block_rows: int = 4096, item_block_rows: int = 262_144
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with block columns ``qb`` and ``ib``, so that every query meets every item in one block."""
     q_blocks = max(1, math.ceil(queries.count() / query_block_rows))
     i_blocks = max(1, math.ceil(items.count() / item_block_rows))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
@@ -144,4 +219,4 @@ def blocked_top_k(
     x = items.select(
         F.col("iid").cast("bigint").alias("iid"), "f", F.pmod(F.xxhash64("iid"), F.lit(i_blocks)).alias("ib")
     ).withColumn("qb", every(q_blocks))
-    return best_overall(best_in_blocks(q, x, ["qb", "ib"], k, metric), k, metric)
+    return q, x

@@ -275,6 +275,12 @@ def all_product_neighbours_lsh(spark: SparkSession, tables_dir: str) -> DataFram
     return t.write("product_neighbours_lsh", neighbours.all_product_neighbours_lsh(t.vectors, t.lsh))
 
 
+def neighbour_search_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of products the two neighbour searches compare."""
+    t = ShopTables(spark, tables_dir)
+    return neighbours.search_work(t.vectors, t.lsh)
+
+
 def lsh_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return neighbours.neighbour_recall(t.nearest, neighbours.similar_products_lsh(t.vectors, t.requests, t.lsh))

@@ -16,7 +16,8 @@ one computation. The folder layout is the serving bundle:
     als_grid/             with ``tune``: every setting's score
     als_model/            the fitted MLlib ALS model
     product_vectors/      item factors with unit vectors
-    lsh_model/            the fitted LSH index
+    lsh_model/            the hash functions of the neighbour index
+    neighbour_index/      all products by hash bucket, which serving searches
     popular_products/     cold-start list
     popular_per_category/ per-category cold-start lists
 """
@@ -100,5 +101,6 @@ def train_recommender(
     vectors = _stage(spark, vectors, out, "product_vectors")
     index = neighbours.fit_lsh(vectors, lsh)
     index.write().save(os.path.join(out, "lsh_model"))
+    neighbours.write_index(index, vectors, os.path.join(out, "neighbour_index"))
     log.info("training run written to %s", out)
     return vectors.select(F.col("product_id").cast("int").alias("product_id"), "features", "norm_vector")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.operators import neighbours
-from clickwise.operators.retrieval import DOT, EUCLIDEAN, blocked_top_k
+from clickwise.operators.retrieval import DOT, EUCLIDEAN, blocked_top_k, dealt_to_blocks, pairs_in_blocks
 
 
 def brute(q, x, q_ids, x_ids, k, metric):
@@ -84,3 +85,46 @@ def test_hash_buckets_in_pieces_give_the_same_neighbours(spark):
         {tuple(r) for r in neighbours.lsh_neighbours(model, vectors, vectors, 5, piece_rows=n).collect()} for n in (1000, 7)
     )
     assert whole == pieces and len({a for a, _, _ in whole}) == 201
+
+
+@pytest.mark.parametrize("metric", [DOT, EUCLIDEAN])
+def test_skipped_groups_lose_nothing(spark, metric):
+    rng = np.random.default_rng(5)
+    centres = rng.random((40, 5))
+    x = np.round(np.repeat(centres, 50, axis=0) + rng.normal(size=(2000, 5)) * 0.02, 3)
+    ids = list(range(len(x)))
+    items = spark.createDataFrame([(i, x[i].tolist()) for i in ids], "iid bigint, f array<double>")
+    queries = items.filter("iid % 40 = 0").withColumnRenamed("iid", "qid")
+    want = brute(x[::40], x, ids[::40], ids, 9, metric)
+    got = blocked_top_k(queries, items, 9, metric).orderBy("qid", "position").collect()
+    assert [(r.qid, r.iid) for r in got] == [(q, i) for q in ids[::40] for i, _ in want[q]]
+    everyone = items.withColumnRenamed("iid", "qid")
+    work = pairs_in_blocks(*dealt_to_blocks(everyone, items), ["qb", "ib"], 9, metric).first()
+    assert work.pairs == 2000 * 2000 and work.compared < work.pairs / 3
+
+
+def test_stored_index_answers_like_the_hash_functions_and_reads_few_files(spark, scratch_dir):
+    rng = np.random.default_rng(6)
+    factors = [(i, rng.random(6).tolist()) for i in range(300)] + [(300, [0.0] * 6)]
+    vectors = neighbours.item_vectors(spark.createDataFrame(factors, "product_id int, features array<float>"))
+    model, path = neighbours.fit_lsh(vectors), f"{scratch_dir}/neighbour-index"
+    neighbours.write_index(model, vectors, path)
+    few = spark.createDataFrame([(7,), (7,), (300,), (999,)], "product_id bigint")
+    anchors = vectors.join(few, "product_id", "left_semi")
+    wanted = {tuple(r) for r in neighbours.lsh_neighbours(model, anchors, vectors, 5).collect()}
+    assert {tuple(r) for r in neighbours.indexed_neighbours(spark, path, few, 5).collect()} == wanted
+    files = lambda rows: rows.select(F.input_file_name()).distinct().count()
+    buckets = neighbours.lsh_buckets(model, anchors)
+    chosen = neighbours.bucket_rows(spark, path, buckets)
+    assert files(chosen) == buckets.select("hash_table", "bucket").distinct().count() <= 10
+    assert files(spark.read.parquet(f"{path}/buckets")) > 20
+
+
+def test_search_work_is_reported_for_both_searches(spark):
+    rng = np.random.default_rng(7)
+    factors = [(i, (rng.random(4) + 4 * np.eye(4)[i % 4]).tolist()) for i in range(800)]
+    vectors = neighbours.item_vectors(spark.createDataFrame(factors, "product_id int, features array<float>"))
+    work = {r.search: r for r in neighbours.search_work(vectors, k=5).collect()}
+    assert set(work) == {"exact", "hash_index"}
+    assert all(r.pairs == 800 * 800 and 0 < r.compared == r.share * r.pairs for r in work.values())
+    assert work["exact"].share < 0.5
