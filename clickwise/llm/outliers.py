@@ -9,6 +9,9 @@ The estimate is found by concentration steps over all documents: measure
 distances, keep the nearer half of each group, take its mean and covariance.
 Each step sums small vectors before shuffling them, so the size of a group
 doesn't matter.
+
+Few documents tell little of a group's spread. So the estimate of each group is
+blended with that of the whole corpus, and its own part grows with its rows.
 """
 
 from __future__ import annotations
@@ -28,8 +31,8 @@ COUNTS_TYPE = f"struct<{','.join(f'{c}:long' for c in COUNTS)}>"
 #: Smallest standard deviation that each value of ``vector`` counts with. Most documents repeat
 #: nothing and hold no symbols; without it the first one that does would be an outlier.
 FLOORS = (0.2, 0.05, 0.08, 0.1, 0.2)
-#: Groups with fewer documents are judged by the estimate for the whole corpus.
-LEAST_ROWS = 50
+#: In a group of this many documents, its own estimate and that of the whole corpus count alike.
+EVEN_ROWS = 50
 
 
 def text_counts(text: str | Column) -> Column:
@@ -77,6 +80,27 @@ def _shapes(moments: Column) -> Column:
     return arrow_udf(run, "array<double>")(moments)
 
 
+def blended(own: list[float], cut: float, rows: int, corpus: list[float], corpus_cut: float) -> tuple[list[float], float]:
+    """A group's shape and cut, mixed with those of the corpus in proportion to its rows."""
+    part = rows / (rows + EVEN_ROWS)
+    mix = lambda a, b: part * np.asarray(a) + (1 - part) * np.asarray(b)
+    spread = lambda shape: np.linalg.inv(np.reshape(shape[SIZE:], (SIZE, SIZE)))
+    inverse = np.linalg.inv(mix(spread(own), spread(corpus)))
+    return [*mix(own[:SIZE], corpus[:SIZE]), *inverse.ravel()], float(mix(cut, corpus_cut))
+
+
+def _blends(own: Column, corpus: Column) -> Column:
+    """``shape`` and ``cut`` of groups with ``n_rows``, blended with those of ``corpus``."""
+
+    def run(own: pa.Array, corpus: pa.Array) -> pa.Array:
+        pairs = zip(own.to_pylist(), corpus.to_pylist(), strict=True)
+        mixed = [blended(o["shape"], o["cut"], o["n_rows"], c["shape"], c["cut"]) for o, c in pairs]
+        return pa.array([{"shape": s, "cut": c} for s, c in mixed], pa.struct([("shape", pa.list_(pa.float64())), ("cut", pa.float64())]))
+
+    run.__annotations__ = {"own": pa.Array, "corpus": pa.Array, "return": pa.Array}
+    return arrow_udf(run, "struct<shape:array<double>,cut:double>")(own, corpus)
+
+
 def _distance() -> Column:
     """Squared Mahalanobis distance of ``x`` from the centre and spread in ``shape``."""
     d = [F.col("x")[i] - F.col("shape")[i] for i in range(SIZE)]
@@ -135,8 +159,8 @@ def judge_quality(
     distributed ones, fewer than one in 10^18), as real statistics have long tails.
 
     A null text is an empty one, which fails; null languages and sources form
-    groups of their own; groups with few documents are judged by the whole
-    corpus. Each input row gives one row; an empty table gives an empty result.
+    groups of their own. The fewer documents a group has, the more it is judged by
+    the whole corpus, without a limit where this changes. Each input row gives one row; an empty table gives an empty result.
     """
     counted = docs.select(F.col(id_col).alias("id"), *(F.col(g) for g in groups), text_counts(text_col).alias("counts"))
     counted = staged(counted.select("id", *groups, "counts.*"), "text-statistics")
@@ -147,10 +171,11 @@ def judge_quality(
         "x", "everyone", *(F.when(~F.col("everyone"), F.col(g)).alias(g) for g in groups)
     )
     shapes = staged(robust_shapes(scoped, ["everyone", *groups]), "group-spreads")
-    own = shapes.filter(~F.col("everyone") & (F.col("n_rows") >= LEAST_ROWS)).select(*groups, F.struct("cut", "shape").alias("own"))
-    fallback = shapes.filter("everyone").select(F.struct("cut", "shape")).scalar()
-    joined = matched(points, own, groups, "left").withColumn("by", F.coalesce("own", fallback))
-    scaled = joined.select("*", "by.*").withColumn(
+    corpus = shapes.filter("everyone").select(F.struct("shape", "cut").alias("corpus"))
+    # One row for the corpus, one for each group.
+    own = shapes.filter(~F.col("everyone")).crossJoin(F.broadcast(corpus))
+    mixed = own.select(*groups, _blends(F.struct("shape", "cut", "n_rows"), F.col("corpus")).alias("by"))
+    scaled = matched(points, staged(mixed.select(*groups, "by.*"), "group-spreads"), groups).withColumn(
         "distance", _distance() * USUAL_MEDIAN / F.greatest("cut", F.lit(1.0))
     )
     return scaled.select(

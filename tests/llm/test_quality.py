@@ -1,6 +1,7 @@
 """Text statistics, outliers and the quality classifier."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +61,35 @@ def test_odd_rows_have_a_verdict(spark):
     assert outliers.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_a_growing_group_is_judged_without_a_jump():
+    """A group with a style of its own: every document more moves its distance by little."""
+    corpus = outliers._shape(moments_of(np.random.default_rng(2).normal(size=(5000, outliers.SIZE))))
+    style = np.random.default_rng(3).normal(size=(200, outliers.SIZE)) * 0.1 + 9
+    distances = []
+    for rows in range(1, 201):
+        own = outliers._shape(moments_of(style[:rows]))
+        shape, cut = outliers.blended(own, 1.0, rows, corpus, 4.4)
+        apart = style[0] - shape[: outliers.SIZE]
+        distances.append(apart @ np.reshape(shape[outliers.SIZE :], (outliers.SIZE, -1)) @ apart / max(cut, 1))
+    steps = np.diff(np.sqrt(distances))
+    assert np.all(steps < 0) and distances[-1] < distances[0] / 2
+    assert np.abs(steps).max() < 0.05 * np.sqrt(distances[0])
+
+
+def moments_of(x: np.ndarray) -> np.ndarray:
+    return np.array([len(x), *x.sum(axis=0), *((x[:, i] * x[:, j]).sum() for i, j in outliers.PAIRS)])
+
+
+def test_the_estimate_is_near_the_least_determinant_of_all_halves(spark):
+    draw = np.random.default_rng(4)
+    x = np.concatenate([draw.normal(size=(8, outliers.SIZE)), draw.normal(size=(4, outliers.SIZE)) + 12])
+    points = spark.createDataFrame([("g", v.tolist()) for v in x], "g string, x array<double>")
+    found = np.reshape(outliers.robust_shapes(points, ["g"]).first()["shape"][outliers.SIZE :], (outliers.SIZE, -1))
+    spread = lambda rows: np.linalg.det(np.cov(x[list(rows)], rowvar=False, bias=True) + np.diag(outliers.FLOORS) ** 2)
+    every = sorted(spread(rows) for rows in combinations(range(12), 6))
+    assert 1 / np.linalg.det(found) <= every[len(every) // 20]
+
+
 def test_half_of_a_group_may_be_junk_without_moving_the_centre(spark):
     draw = np.random.default_rng(1)
     regular = draw.normal(size=(600, outliers.SIZE))
