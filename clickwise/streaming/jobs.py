@@ -2,8 +2,7 @@
 
 Each job reads the log as a file stream, keeps its aggregation state in
 Spark's state store (checkpointed, so a restart resumes exactly where it
-stopped), and publishes through ``foreachBatch`` into keyed tables with
-idempotent upserts. With ``available_now=True`` a job processes everything
+stopped), and publishes through ``foreachBatch`` the rows that a batch changed. With ``available_now=True`` a job processes everything
 present and stops, which is also how it catches up after a restart.
 
 Jobs that depend on the enriched log (user activity, the interaction matrix,
@@ -34,7 +33,7 @@ from clickwise.operators.interactions import INTERACTION_MATRIX_SQL, interaction
 from clickwise.operators.popularity import POPULAR_PRODUCTS_SQL, top_n_with_rank
 from clickwise.operators.profiling import DAILY_SESSIONS_SQL
 from clickwise.sources.tables import matching_paths, remove_own_folder
-from clickwise.streaming.keyed_table import KeyedTable
+from clickwise.streaming.changes import ChangeTable, write_batch
 from clickwise.streaming.sources import event_stream
 
 # default origin of the decay sums (UTC); 2^((t - t0) / 20 days) stays finite for ~55 years after it
@@ -67,8 +66,8 @@ class StreamJob:
     def stream(self) -> DataFrame:
         return event_stream(self.spark, self.folder, self.pattern, self.max_files_per_trigger)
 
-    def table(self, name: str, keys, buckets: int = 16, bucket_by=None) -> KeyedTable:
-        return KeyedTable(self.spark, os.path.join(self.out, name), keys, buckets, bucket_by)
+    def table(self, name: str, keys) -> ChangeTable:
+        return ChangeTable(self.spark, os.path.join(self.out, name), keys)
 
     def result(self, rows: DataFrame | None, schema: str) -> DataFrame:
         """A published table, or an empty one while the log has given it no rows."""
@@ -116,13 +115,13 @@ def _typed_accepted(raw: DataFrame) -> DataFrame:
 def stream_event_type_counts(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Running rows per raw event type (exact text, NULL as its own key)."""
     counts = job.stream().groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-    table = job.table("event_type_counts", ["event_type"], buckets=4)
+    table = job.table("event_type_counts", ["event_type"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        table.change(batch_id, batch)
 
     job.run(counts, "event_type_counts", publish, available_now=available_now)
-    return job.result(table.read(), "event_type string, events bigint")
+    return job.result(table.current(), "event_type string, events bigint")
 
 
 def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFrame:
@@ -137,13 +136,13 @@ def stream_daily_sessions(job: StreamJob, available_now: bool = True) -> DataFra
         F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 86400) * 86400).alias("day"), "user_session"
     )
     counts = days.dropDuplicates(["day", "user_session"]).groupBy("day").agg(F.count("user_session").alias("sessions"))
-    table = job.table("daily_sessions", ["date"], buckets=4)
+    table = job.table("daily_sessions", ["date"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(utc_date_string("day").alias("date"), "sessions"))
+        table.change(batch_id, batch.select(utc_date_string("day").alias("date"), "sessions"))
 
     job.run(counts, "daily_sessions", publish, available_now=available_now)
-    return job.result(table.read(), "date string, sessions bigint").orderBy("date")
+    return job.result(table.current(), "date string, sessions bigint").orderBy("date")
 
 
 # --- cleaned counts -------------------------------------------------------------
@@ -163,10 +162,10 @@ def stream_product_funnel(job: StreamJob, available_now: bool = True) -> DataFra
     table = job.table("product_funnel", ["product_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+        table.change(batch_id, batch)
 
     job.run(counts, "product_funnel", publish, available_now=available_now)
-    return job.result(table.read(), "product_id int, views bigint, carts bigint, purchases bigint")
+    return job.result(table.current(), "product_id int, views bigint, carts bigint, purchases bigint")
 
 
 # --- visit state and what is derived from it --------------------------------------
@@ -307,45 +306,41 @@ def matrix_from_growth(
 class VisitState:
     """Tables kept from the per-visit totals, each updated only where a batch touched it.
 
-    ``visits`` (bucketed by product) holds the state store's totals;
-    ``products`` and ``pairs`` (bucketed by user) are re-derived for the
-    products and pairs a batch touched, reading only their buckets;
-    ``eligible`` is the product-level list of products the enriched log keeps.
+    ``visits`` holds the state store's totals; ``products`` and ``pairs`` are
+    re-derived from them for the products and pairs a batch touched; ``eligible`` is the product-level list of products the enriched log keeps.
     """
 
-    def __init__(self, job: StreamJob, name: str, settings: InteractionSettings, origin: dt.datetime, buckets: int):
+    def __init__(self, job: StreamJob, name: str, settings: InteractionSettings, origin: dt.datetime):
         self.settings = settings
         self.origin = origin
-        self.visits = job.table(f"{name}_state/visits", list(VISIT_KEY), buckets, bucket_by=["product_id"])
-        self.products = job.table(f"{name}_state/products", ["product_id"], buckets)
-        self.pairs = job.table(f"{name}_state/pairs", ["user_id", "product_id"], buckets, bucket_by=["user_id"])
-        self.eligible = job.table(f"{name}_state/eligible", ["product_id"], buckets)
+        self.visits = job.table(f"{name}_state/visits", VISIT_KEY)
+        self.products = job.table(f"{name}_state/products", ["product_id"])
+        self.pairs = job.table(f"{name}_state/pairs", ["user_id", "product_id"])
+        self.eligible = job.table(f"{name}_state/eligible", ["product_id"])
         self.kept: DataFrame | None = None
 
     def eligible_now(self) -> DataFrame | None:
         """The products that the batch at hand leaves eligible; between batches, the stored ones."""
-        return self.eligible.read() if self.kept is None else self.kept
+        return self.eligible.current() if self.kept is None else self.kept
 
-    def finish(self) -> None:
+    def finish(self, batch_id: int) -> None:
         """Store the list of eligible products, once everything that follows from its changes is published.
 
         A batch that stops before this point finds the same changes when it is replayed.
         """
-        self.eligible.sync(self.kept)
+        self.eligible.replace(batch_id, self.kept)
         self.kept = None
 
-    def apply(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Fold one batch of updated visit totals in; return (touched users, products whose eligibility flipped)."""
-        self.visits.upsert(batch)
+        self.visits.change(batch_id, batch)
         touched_products = batch.select("product_id").distinct()
         touched_pairs = batch.select("user_id", "product_id").distinct()
-        product_visits = _visit_view(self.visits.rows_sharing(touched_products), self.settings, self.origin)
-        self.products.upsert(product_stats(product_visits))
-        self.pairs.upsert(
-            pair_stats(product_visits.join(touched_pairs, ["user_id", "product_id"], "left_semi"))
-        )
-        before = self.eligible.read()
-        after = eligible_from_products(self.products.read())
+        of = lambda touched: _visit_view(self.visits.current(among=touched), self.settings, self.origin)
+        self.products.change(batch_id, product_stats(of(touched_products)))
+        self.pairs.change(batch_id, pair_stats(of(touched_pairs)))
+        before = self.eligible.current(before=batch_id)
+        after = eligible_from_products(self.products.current())
         if before is None:
             flipped = after.select("product_id")
         else:
@@ -363,20 +358,19 @@ class VisitState:
 def run_visit_state(
     job: StreamJob,
     name: str,
-    publish: Callable[[VisitState, DataFrame, DataFrame], None],
+    publish: Callable[[VisitState, int, DataFrame, DataFrame], None],
     settings: InteractionSettings = InteractionSettings(),
     origin: dt.datetime = DECAY_ORIGIN,
     available_now: bool = True,
-    buckets: int = 16,
 ) -> VisitState:
-    """Maintain the visit state; after each batch call ``publish(state, touched_users, flipped_products)``."""
+    """Maintain the visit state; after each batch call ``publish(state, batch_id, touched_users, flipped_products)``."""
     totals = visit_totals(_typed_accepted(job.stream()), settings, origin)
-    state = VisitState(job, name, settings, origin, buckets)
+    state = VisitState(job, name, settings, origin)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        users, flipped = state.apply(batch)
-        publish(state, users, flipped)
-        state.finish()
+        users, flipped = state.apply(batch, batch_id)
+        publish(state, batch_id, users, flipped)
+        state.finish(batch_id)
 
     job.run(totals, f"{name}_visits", on_batch, available_now=available_now)
     return state
@@ -400,22 +394,21 @@ def stream_user_activity(job: StreamJob, available_now: bool = True) -> DataFram
     """
     table = job.table("user_activity", ["user_id"])
 
-    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
+    def publish(state: VisitState, batch_id: int, touched: DataFrame, flipped: DataFrame) -> None:
         users = touched
         if not flipped.isEmpty():
-            all_pairs = state.pairs.read()
+            all_pairs = state.pairs.current()
             users = users.unionByName(
                 all_pairs.join(flipped, "product_id", "left_semi").select("user_id")
             ).distinct()
         users = users.checkpoint(eager=True)
-        rows = user_activity_rows(state.eligible_pairs(state.pairs.rows_sharing(users)))
+        rows = user_activity_rows(state.eligible_pairs(state.pairs.current(among=users)))
         rows = rows.checkpoint(eager=True)
-        table.upsert(rows)
-        table.delete(users.join(rows.select("user_id"), "user_id", "left_anti"))
+        table.change(batch_id, rows, removed=users.join(rows.select("user_id"), "user_id", "left_anti"))
 
     run_visit_state(job, "user_activity", publish, available_now=available_now)
     return job.result(
-        table.read(),
+        table.current(),
         "user_id int, views bigint, carts bigint, purchases bigint, first_date timestamp, last_date timestamp",
     )
 
@@ -432,14 +425,14 @@ def stream_interaction_matrix(
     rewritten per batch); the matrix is the eligible pairs' sums times the
     decay factor of the newest enriched event, kept in a one-row table.
     """
-    newest = job.table("newest_event", ["k"], buckets=1)
+    newest = job.table("newest_event", ["k"])
 
-    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
+    def publish(state: VisitState, batch_id: int, touched: DataFrame, flipped: DataFrame) -> None:
         latest = state.eligible_now().agg(F.max("last_date").alias("newest"))
-        newest.replace(latest.select(F.lit(0).alias("k"), "newest"))
+        newest.replace(batch_id, latest.select(F.lit(0).alias("k"), "newest"))
 
     state = run_visit_state(job, "interactions", publish, settings, origin, available_now=available_now)
-    pairs, t = state.pairs.read(), newest.read()
+    pairs, t = state.pairs.current(), newest.current()
     if pairs is None or t is None:
         return job.result(
             None, "user_id int, product_id int, views double, carts double, purchases double, interaction double"
@@ -452,16 +445,16 @@ def stream_popular_products(
     job: StreamJob, n: int = ServingSettings.popular_size, available_now: bool = True
 ) -> DataFrame:
     """The cold-start popularity list, replaced after every batch from the product table."""
-    table = job.table("popular_products", ["product_id"], buckets=1)
+    table = job.table("popular_products", ["product_id"])
 
-    def publish(state: VisitState, touched: DataFrame, flipped: DataFrame) -> None:
-        products = state.products.read().join(state.eligible_now().select("product_id"), "product_id", "left_semi")
+    def publish(state: VisitState, batch_id: int, touched: DataFrame, flipped: DataFrame) -> None:
+        products = state.products.current().join(state.eligible_now().select("product_id"), "product_id", "left_semi")
         counts = products.select("product_id", F.col("sessions").alias("unique_combinations"))
-        table.replace(top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc()))
+        table.replace(batch_id, top_n_with_rank(counts, n, F.col("unique_combinations").desc(), F.col("product_id").asc()))
 
     run_visit_state(job, "popular", publish, available_now=available_now)
     columns = "product_id int, unique_combinations bigint, rank int"
-    return job.result(table.read(), columns).select("product_id", "unique_combinations", "rank")
+    return job.result(table.current(), columns).select("product_id", "unique_combinations", "rank")
 
 
 # --- cleaned events sink ------------------------------------------------------------
@@ -473,74 +466,44 @@ CLEAN_EVENTS_SCHEMA = (
 )
 
 
+def _earliest_carts(carts: DataFrame) -> DataFrame:
+    """The earliest cart of each product, user and session."""
+    rest = [c for c in EVENT_COLUMNS if c not in CART_KEY]
+    order = F.struct("event_time", "price", "category_id", "category_code", "brand", "event_type")
+    first = carts.groupBy(*CART_KEY).agg(F.min(order).alias("first"))
+    return first.select(*CART_KEY, *(F.col(f"first.{c}") for c in rest)).select(*EVENT_COLUMNS)
+
+
 def stream_clean_events_sink(job: StreamJob, available_now: bool = True) -> DataFrame:
     """Ingest the log into a cleaned events table and a quarantine, exactly once.
 
-    Per batch: rejected rows and non-cart rows land in partitions named by
-    the batch id (overwritten, not appended, if a batch is replayed); carts
-    merge into a table keyed by (product, user, session) that keeps the
-    earliest cart, a min that a replay cannot change.
+    Each batch adds its rejected rows to the quarantine and its accepted rows to
+    the events, partitioned by event date; of repeated carts it adds the earliest.
+    A later batch can bring an even earlier cart, so readers keep the earliest of
+    each visit (:func:`read_clean_events_sink`). No batch reads what is stored.
     """
-    raw = job.stream()
-    quarantine = os.path.join(job.out, "quarantine")
-    rows_path = os.path.join(job.out, "clean_events", "rows")
-    carts = job.table(os.path.join("clean_events", "carts"), list(CART_KEY))
-    order = F.struct(
-        F.col("event_time"),
-        F.col("price"),
-        F.col("category_id"),
-        F.col("category_code"),
-        F.col("brand"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.select(*EVENT_COLUMNS, reject_reason().alias("reason"))
-        (
-            tagged.where(F.col("reason").isNotNull())
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(quarantine)
-        )
+        write_batch(tagged.where(F.col("reason").isNotNull()), os.path.join(job.out, "quarantine"), batch_id)
         accepted = tagged.where(F.col("reason").isNull()).select(*typed_columns())
-        (
-            accepted.where(F.col("event_type") != CART)
-            .withColumn("event_date", utc_date_string("event_time"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id")
-            .parquet(rows_path)
-        )
-        new = accepted.where(F.col("event_type") == CART)
-        current = carts.read()
-        pool = new if current is None else new.unionByName(
-            current.join(new.select(*CART_KEY).distinct(), [current[k].eqNullSafe(new[k]) for k in CART_KEY], "left_semi")
-        )
-        earliest = pool.groupBy(*CART_KEY).agg(F.min(order).alias("_o")).select(
-            *CART_KEY,
-            F.lit(CART).alias("event_type"),
-            F.col("_o.event_time").alias("event_time"),
-            F.col("_o.price").alias("price"),
-            F.col("_o.category_id").alias("category_id"),
-            F.col("_o.category_code").alias("category_code"),
-            F.col("_o.brand").alias("brand"),
-        )
-        carts.upsert(earliest.select(*EVENT_COLUMNS))
+        is_cart = F.col("event_type") == CART
+        rows = accepted.where(~is_cart).unionByName(_earliest_carts(accepted.where(is_cart)))
+        dated = rows.withColumn("event_date", utc_date_string("event_time"))
+        write_batch(dated, os.path.join(job.out, "clean_events"), batch_id, "event_date")
 
-    job.run(raw, "clean_events_sink", publish, output_mode="append", available_now=available_now)
+    job.run(job.stream(), "clean_events_sink", publish, output_mode="append", available_now=available_now)
     return read_clean_events_sink(job)
 
 
 def read_clean_events_sink(job: StreamJob) -> DataFrame:
-    """The cleaned events table the sink maintains (non-cart rows plus kept carts)."""
-    carts = job.table(os.path.join("clean_events", "carts"), list(CART_KEY)).read()
-    carts = job.result(carts, CLEAN_EVENTS_SCHEMA).select(*EVENT_COLUMNS)
-    path = os.path.join(job.out, "clean_events", "rows")
+    """The cleaned events: all rows but carts, and the earliest cart of each product, user and session."""
+    path = os.path.join(job.out, "clean_events")
     if not matching_paths(job.spark, os.path.join(path, "event_date=*")):
-        return carts
-    return job.spark.read.parquet(path).select(*EVENT_COLUMNS).unionByName(carts)
+        return job.result(None, CLEAN_EVENTS_SCHEMA)
+    rows = job.spark.read.parquet(path).select(*EVENT_COLUMNS)
+    is_cart = F.col("event_type") == CART
+    return rows.where(~is_cart).unionByName(_earliest_carts(rows.where(is_cart)))
 
 
 def read_quarantine(job: StreamJob) -> DataFrame:
