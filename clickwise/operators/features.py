@@ -24,6 +24,8 @@ from clickwise.config import (
 from clickwise.functions.rates import catalogue_rates, ratio_or_zero, smoothed, user_rates
 from clickwise.operators.cleaning import CLEAN_EVENTS_SQL
 
+# price ranges per e-fold of the price in which quartiles are searched
+PRICE_RANGES = 64
 RATE_COLUMNS = ("purchase_per_view", "cart_per_view", "purchase_per_cart")
 
 
@@ -96,36 +98,28 @@ def category_features(clean: DataFrame) -> DataFrame:
     ``average_price`` is the mean price of each product's earliest event
     (smallest non-NULL price on ties), counted in that event's category.
 
-    All event-level work is hash aggregation: counts per (category, product,
-    code), and the earliest time per product, joined back on
-    (product, time) so only the rows at that instant reach the small
-    tie-breaking aggregate.
+    The log is read once: events are counted per (category, product, code,
+    price) with the time of the first one, in numeric buffers that Spark reduces
+    map-side by hashing. Prices of a product are few, so what follows is
+    product-sized, also the search for the product's earliest event.
     """
-    rows = clean.where(F.col("category_id").isNotNull())
-    groups = rows.groupBy("category_id", "product_id", "category_code").agg(*funnel_counts())
-    per_category = groups.groupBy("category_id").agg(
+    groups = clean.where(F.col("category_id").isNotNull()).groupBy(
+        "category_id", "product_id", "category_code", "price"
+    ).agg(*funnel_counts(), F.min("event_time").alias("first"))
+    by_age = Window.partitionBy("product_id").orderBy(
+        "first", F.col("price").isNull(), "price", "category_id", "category_code"
+    )
+    aged = groups.withColumn("earliest", F.row_number().over(by_age) == 1)
+    per_category = aged.groupBy("category_id").agg(
         F.min("category_code").alias("category_code"),
         F.count_distinct("product_id").alias("number_of_products"),
         F.sum("views").alias("views"),
         F.sum("carts").alias("carts"),
         F.sum("purchases").alias("purchases"),
+        F.avg(F.when(F.col("earliest"), F.col("price"))).alias("average_price"),
+        F.count_if("earliest").alias("first_seen"),
     )
-    timed = rows.select("product_id", "category_id", "event_time", "price")
-    earliest = timed.groupBy("product_id").agg(F.min("event_time").alias("event_time"))
-    at_first = timed.join(earliest, ["product_id", "event_time"], "inner")
-    first_event = at_first.groupBy("product_id").agg(
-        F.min(
-            F.struct(
-                F.col("price").isNull().alias("np"),
-                F.col("price").alias("p"),
-                F.col("category_id").alias("c"),
-            )
-        ).alias("_e")
-    )
-    average_price = first_event.groupBy(F.col("_e.c").alias("category_id")).agg(
-        F.avg("_e.p").alias("average_price")
-    )
-    return per_category.join(average_price, "category_id", "inner").select(
+    return per_category.where(F.col("first_seen") > 0).select(
         "category_id",
         "category_code",
         "number_of_products",
@@ -226,28 +220,36 @@ def category_price_quartiles(
 ) -> DataFrame:
     """Exact quartiles of product prices per category: the ceil(p * n)-th smallest price.
 
-    Prices are first counted per (category, price), so the ordered window
-    runs over distinct prices only; ``approx_category_price_quartiles`` is the
-    bounded-memory alternative for categories too large to sort.
+    ``approx_category_price_quartiles`` gives them in one pass, within an error.
     """
     return _with_iqr(price_quartiles(_priced_products(products), "category_id"), settings)
 
 
 def price_quartiles(prices: DataFrame, *keys: str) -> DataFrame:
-    """Exact quartiles of ``price`` within each group of ``keys``, with the number of prices as ``n``."""
+    """Exact quartiles of ``price`` within each group of ``keys``, with the number of prices as ``n``.
+
+    Prices are counted in narrow ranges first. Their totals tell which range
+    holds each quartile, and only the distinct prices of those ranges are put in
+    order, each range by itself. So no task sorts a whole group.
+    """
+    size = F.signum("price") * F.log1p(F.abs("price"))
     counted = prices.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("k"))
-    running = Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = counted.select(
+    ranged = counted.withColumn("range", F.floor(size * F.lit(PRICE_RANGES)))
+    ranges = ranged.groupBy(*keys, "range").agg(F.sum("k").alias("held"))
+    in_order = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranges.select(
         *keys,
-        "price",
-        F.sum("k").over(running).alias("cum"),
-        F.sum("k").over(whole).alias("n"),
+        "range",
+        (F.sum("held").over(in_order) - F.col("held")).alias("before"),
+        "held",
+        F.sum("held").over(Window.partitionBy(*keys)).alias("n"),
     )
-
-    def nth(p: float):
-        return F.min(F.when(F.col("cum") >= F.ceil(F.lit(p) * F.col("n")), F.col("price")))
-
+    place = lambda p: F.ceil(F.lit(p) * F.col("n"))
+    holds = lambda p: (place(p) > F.col("before")) & (place(p) <= F.col("before") + F.col("held"))
+    chosen = placed.where(holds(0.25) | holds(0.5) | holds(0.75))
+    running = Window.partitionBy(*keys, "range").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.join(chosen, [*keys, "range"]).withColumn("upto", F.col("before") + F.sum("k").over(running))
+    nth = lambda p: F.min(F.when(holds(p) & (F.col("upto") >= place(p)), F.col("price")))
     return ranked.groupBy(*keys).agg(
         F.first("n").alias("n"), nth(0.25).alias("q1"), nth(0.5).alias("median"), nth(0.75).alias("q3")
     )
