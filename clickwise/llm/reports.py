@@ -118,11 +118,11 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Host, path, rule and verdict for the address of every page."""
-    pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
-    judged = url_rules.judge_urls(pages, rules)
+def url_verdicts(pages: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Host, path, rule and verdict for the address of every page, by the rules and a list of blocked addresses."""
+    pages = pages.select("page_id", "url")
+    rules = pages.sparkSession.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    judged = url_rules.judge_urls(pages, rules, blocked)
     return pages.join(judged, pages["url"].eqNullSafe(judged["url"])).select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -145,7 +145,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    groups = simhash.near_duplicates(table(spark, tables_dir, "documents")).drop("group")
+    groups = simhash.near_duplicates(table(spark, tables_dir, "documents")).drop("group", "content")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
