@@ -5,6 +5,7 @@ bear loss. Each example is a vector of these three. Examples that fill a
 sequence alone are cut off first. What remains goes to a pool, from which a
 sequence repeatedly takes the fitting piece with the largest dot product with
 the room it has left; when none fits, a piece is cut to fill the last tokens.
+A document that is there several times has at most one of its copies in a sequence.
 A sequence that must end early is written as shorter ones whose lengths are
 powers of two, so no padding is needed anywhere.
 """
@@ -87,22 +88,28 @@ class Packer:
         most = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
         sizes = np.array([[len(p.ids), 1, p.loss()] for p in self.pool], float).reshape(-1, 3)
         waiting = np.ones(len(self.pool), bool)
+        places: dict[object, list[int]] = {}
+        for i, piece in enumerate(self.pool):
+            places.setdefault(piece.doc, []).append(i)
+        copies = {doc: at for doc, at in places.items() if len(at) > 1 and doc is not None}
         while waiting.sum() > leave:
             room, taken = most.copy(), []
-            while room[0] > 0 and room[1] > 0 and waiting.any():
-                fits = waiting & (sizes <= room).all(axis=1)
+            free = waiting.copy()
+            while room[0] > 0 and room[1] > 0 and free.any():
+                fits = free & (sizes <= room).all(axis=1)
                 if fits.any():
                     at = int(np.argmax(np.where(fits, sizes @ (room / most**2), -1)))
                     taken.append(self.pool[at])
                     waiting[at] = False
                 else:
-                    at = int(np.argmax(np.where(waiting, sizes[:, 0], -1)))
+                    at = int(np.argmax(np.where(free, sizes[:, 0], -1)))
                     length = self.pool[at].longest(int(room[0]), int(room[2]))
                     if not length:
                         break
                     head, self.pool[at] = self.pool[at].cut(length)
                     taken.append(head)
                     sizes[at] = len(self.pool[at].ids), 1, self.pool[at].loss()
+                free[[at, *copies.get(taken[-1].doc, [])]] = False
                 room -= [len(taken[-1].ids), 1, taken[-1].loss()]
             self._write(taken)
         self.pool = [p for p, left in zip(self.pool, waiting, strict=True) if left]

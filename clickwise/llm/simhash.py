@@ -18,7 +18,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.frames import bytes_udf, staged, text_bytes
@@ -62,12 +62,18 @@ def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
 def fingerprints(
     docs: DataFrame, words: int = 3, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``id_col`` and ``fingerprint`` (long) of every document; a null text is an empty one."""
+    """``id_col``, ``fingerprint`` (long) and ``content`` (a digest) of every document; a null text is an empty one."""
 
     def each(text: bytes) -> int:
         return fingerprint(text, words, seed)
 
-    return docs.select(F.col(id_col), bytes_udf(each, "long", pa.int64())(text_bytes(text_col)).alias("fingerprint"))
+    of_text = bytes_udf(each, "long", pa.int64())(text_bytes(text_col))
+    return docs.select(F.col(id_col), of_text.alias("fingerprint"), _content(text_col).alias("content"))
+
+
+def _content(text_col: str) -> Column:
+    """A digest that tells apart texts under one id."""
+    return F.xxhash64(text_bytes(text_col))
 
 
 def _tile(values: str = "fingerprint"):
@@ -184,7 +190,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, words: int = 3, radius: int = 2, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The near-duplicate group of every document: ``id_col``, ``fingerprint``, ``component_id``, ``group``.
+    """The near-duplicate group of every document: ``id_col``, ``fingerprint``, ``content``, ``component_id``, ``group``.
 
     ``component_id`` is the smallest id reachable over links, the document's
     own included. ``group`` is the smallest fingerprint reachable, which tells
@@ -202,20 +208,33 @@ def near_duplicates(
     )
     least = known.groupBy("group").agg(F.min("id").alias("component_id"))
     known = known.join(least, "group").select("fingerprint", "component_id", "group")
-    return prints.join(known, "fingerprint").select(id_col, "fingerprint", "component_id", "group")
+    return prints.join(known, "fingerprint").select(id_col, "fingerprint", "content", "component_id", "group")
 
 
-def first_of_each_group(
-    docs: DataFrame, groups: DataFrame, words: int = 3, seed: int = 42, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def first_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or any if none has an id.
 
-    ``groups`` is what ``near_duplicates`` gives for the same ``words`` and
-    ``seed``. Documents are found again by id and fingerprint, so those without
-    an id, or with different texts under one id, stay if they are no near copies.
+    ``groups`` is what ``near_duplicates`` gives. Documents are found again by id
+    and a digest of their text, so those without an id, or with different texts
+    under one id, stay if they are no near copies. All columns are kept.
+
+    Only the list of rows to drop is joined to the documents. Spark sends it to
+    all tasks while it is small, and then moves no text.
     """
-    order = F.struct(F.col(id_col).isNull(), F.col(id_col).alias(id_col), F.col("fingerprint").alias("print"))
-    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(f"first.{id_col}", "first.print")
-    printed = docs.withColumn("print", bytes_udf(lambda text: fingerprint(text, words, seed), "long", pa.int64())(text_bytes(text_col)))
-    same = printed[id_col].eqNullSafe(first[id_col]) & (printed["print"] == first["print"])
-    return printed.join(first, same, "left_semi").dropDuplicates([id_col, "print"]).drop("print")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "content")
+    keyed = groups.select("group", key.alias("key"))
+    first = keyed.groupBy("group").agg(F.min("key").alias("first"))
+    rows = keyed.join(first, "group").groupBy("key").agg(
+        F.bool_or(F.col("key") == F.col("first")).alias("first"), F.count("*").alias("copies")
+    )
+    fates = staged(rows.filter("NOT first OR copies > 1").select("key.id", "key.content", "first"), "near-copies")
+
+    marked = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), _content(text_col).alias("content"))
+    known = lambda fates: marked["id"].eqNullSafe(fates["id"]) & (marked["content"] == fates["content"])
+    kept = marked.join(fates, known(fates), "left_anti").select("document.*")
+    repeated = fates.filter("first")
+    if repeated.isEmpty():
+        return kept
+    # Rows that are there several times: one of each.
+    again = marked.join(repeated, known(repeated), "left_semi").dropDuplicates(["id", "content"])
+    return kept.union(again.select("document.*"))

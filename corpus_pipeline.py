@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table, which is
-written before the next stage reads it. All but the last return documents.
+written before the next stage reads it. All but the last return documents with
+the columns they came with. Missing values, empty texts, repeated rows, columns
+of any other name and empty tables are no special case: a null or empty text
+counts as one without words, which the classifier scores like any other.
 """
 
 from __future__ import annotations
@@ -27,14 +30,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in texts by a note of their kind; every document stays."""
     clean = docs.withColumn("text", secret_scan.redacted("text"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents of each source up to its share of the mixture, some of them twice."""
-    branched = reports.with_domain(docs)
+    whole = docs.select("doc_id", "lang", "source", F.struct("*").alias("document"))
     cuts = mixing.mixture_cuts(reports.counted_sources(spark, docs), reports.MIXTURE)
-    return mixing.take_mixture(branched, cuts, reports.MIXTURE).select(*docs.columns)
+    return mixing.take_mixture(reports.with_domain(whole), cuts, reports.MIXTURE).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
