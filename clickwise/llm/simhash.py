@@ -221,13 +221,16 @@ def first_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_i
     Only the list of rows to drop is joined to the documents. Spark sends it to
     all tasks while it is small, and then moves no text.
     """
-    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "content")
-    keyed = groups.select("group", key.alias("key"))
-    first = keyed.groupBy("group").agg(F.min("key").alias("first"))
-    rows = keyed.join(first, "group").groupBy("key").agg(
-        F.bool_or(F.col("key") == F.col("first")).alias("first"), F.count("*").alias("copies")
+    keyed = groups.select(
+        "group", F.col(id_col).alias("id"), "content", F.col(id_col).eqNullSafe(F.col("component_id")).alias("leads")
     )
-    fates = staged(rows.filter("NOT first OR copies > 1").select("key.id", "key.content", "first"), "near-copies")
+    # Nearly always a single row of a group has its smallest id, so a large group isn't gathered.
+    leading = keyed.filter("leads")
+    first = leading.groupBy("group").agg(F.min("content").alias("least"))
+    chosen = leading.join(first, "group").select("id", "content", (F.col("content") == F.col("least")).alias("first"))
+    others = keyed.filter("NOT leads").select("id", "content", F.lit(False).alias("first"))
+    rows = chosen.union(others).groupBy("id", "content").agg(F.bool_or("first").alias("first"), F.count("*").alias("copies"))
+    fates = staged(rows.filter("NOT first OR copies > 1").select("id", "content", "first"), "near-copies")
 
     marked = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), _content(text_col).alias("content"))
     known = lambda fates: marked["id"].eqNullSafe(fates["id"]) & (marked["content"] == fates["content"])
