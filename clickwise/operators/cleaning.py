@@ -114,14 +114,24 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return dedupe_carts(accepted_events(raw))
 
 
+def row_hash(seed: int) -> Column:
+    """A 64-bit hash of a raw row, in which a NULL differs from any text."""
+    return F.xxhash64(F.lit(seed), *(F.isnull(c) for c in EVENT_COLUMNS), *EVENT_COLUMNS)
+
+
+def log_digest(raw: DataFrame) -> str:
+    """A digest of all rows of a raw log, whatever their order: their number and two sums of hashes."""
+    sums = [F.sum(row_hash(seed).cast("decimal(28,0)")) for seed in (1, 2)]
+    return "-".join(map(str, raw.agg(F.count(F.lit(1)), *sums).first()))
+
+
 def validate_event_log(raw: DataFrame) -> DataFrame:
     """One row per data-quality rule: violations and their share of all rows.
 
-    All counts come from one aggregation grouped by the whole row, which
-    also yields the number of exact repeats (k - 1 for a group of k equal
-    rows, NULLs equal) without a second pass over the log.
+    The log is read once. Rows are told apart by 128 bits of hashes, so repeats
+    (k - 1 for a group of k equal rows, NULLs equal) are counted without
+    shuffling whole rows; the rules a row breaks travel along as bits of one number.
     """
-    groups = raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     flags = {
         "bad_time": parse_event_time("event_time").isNull(),
         "bad_product": parse_int("product_id").isNull(),
@@ -131,7 +141,13 @@ def validate_event_log(raw: DataFrame) -> DataFrame:
         "unknown_type": F.col("event_type").isNull() | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES),
         "no_session": F.col("user_session").isNull(),
     }
-    sums = [F.coalesce(F.sum(F.when(cond, F.col("_k"))), F.lit(0)).alias(name) for name, cond in flags.items()]
+    broken = sum((F.when(cond, 1 << bit).otherwise(0) for bit, cond in enumerate(flags.values())), F.lit(0))
+    rows = raw.select(row_hash(1).alias("_h1"), row_hash(2).alias("_h2"), broken.alias("_broken"))
+    groups = rows.groupBy("_h1", "_h2", "_broken").agg(F.count(F.lit(1)).alias("_k"))
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("_broken").bitwiseAND(1 << bit) != 0, F.col("_k"))), F.lit(0)).alias(name)
+        for bit, name in enumerate(flags)
+    ]
     totals = groups.agg(
         F.coalesce(F.sum("_k"), F.lit(0)).alias("_total"),
         *sums,

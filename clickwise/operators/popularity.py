@@ -37,17 +37,6 @@ def popular_products(enriched: DataFrame, n: int = ServingSettings.popular_size)
     return top_n_with_rank(visits, n, F.col("unique_combinations").desc(), F.col("product_id").asc())
 
 
-def approx_popular_products(
-    enriched: DataFrame, n: int = ServingSettings.popular_size, rsd: float = 0.01
-) -> DataFrame:
-    """Approximate popular list from per-product HyperLogLog++ sketches of visits."""
-    visit = F.when(F.col("user_session").isNotNull(), F.struct("user_id", "user_session"))
-    visits = enriched.groupBy("product_id").agg(
-        F.approx_count_distinct(visit, rsd).cast("double").alias("unique_combinations")
-    )
-    return top_n_with_rank(visits, n, F.col("unique_combinations").desc(), F.col("product_id").asc())
-
-
 def popular_per_category(enriched: DataFrame, top: int = ServingSettings.per_category_rank) -> DataFrame:
     """Products with visit rank <= top within each category; ties share a rank (gaps follow).
 

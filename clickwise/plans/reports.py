@@ -26,6 +26,7 @@ from clickwise.operators import (
     ranking,
     together,
     training,
+    visit_sketches,
 )
 from clickwise.plans.derived import ShopTables
 from clickwise.plans.backtest import backtest
@@ -201,8 +202,20 @@ def popular_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.write("popular_per_category", t.popular_per_category)
 
 
+def _visit_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "visit-sketches")
+    visit_sketches.add_visits(ShopTables(spark, tables_dir).enriched_once, path)
+    return read_table(spark, path)
+
+
 def approx_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return popularity.approx_popular_products(ShopTables(spark, tables_dir).enriched_once)
+    """The popular list of the whole log from daily sketches, which are written."""
+    return visit_sketches.approx_popular_products(_visit_sketches(spark, tables_dir))
+
+
+def approx_popular_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The popular list of every week from daily sketches, which are written."""
+    return visit_sketches.approx_popular_by_week(_visit_sketches(spark, tables_dir))
 
 
 def top_purchased_products(spark: SparkSession, tables_dir: str) -> DataFrame:

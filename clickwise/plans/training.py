@@ -25,24 +25,21 @@ one computation. The folder layout is the serving bundle:
 from __future__ import annotations
 
 import logging
-import os
+from dataclasses import replace
 
+from pyspark.ml.feature import BucketedRandomProjectionLSHModel
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.config import AlsSettings, InteractionSettings, LshSettings, ServingSettings
 from clickwise.functions.parsing import utc_date_string
 from clickwise.operators import cleaning, features, interactions, neighbours, popularity, training
+from clickwise.sources.run_folder import RunFolder
 from clickwise.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-def _stage(spark: SparkSession, df: DataFrame, out: str, name: str, **kw) -> DataFrame:
-    path = os.path.join(out, name)
-    write_table(df, path, **kw)
-    return read_table(spark, path)
-
 
 def train_recommender(
     raw: DataFrame,
@@ -62,45 +59,46 @@ def train_recommender(
     rows; with ``on_quality="raise"`` a breach stops the job before training.
     With ``tune``, a grid search chooses the model's settings and the winner is
     fitted to the whole matrix; otherwise ``als`` is fitted to ``train_share`` of it.
+
+    Called again with the folder of a run that was stopped, and with the same log,
+    it goes on after the last finished stage. Settings may differ for stages not yet done.
     """
     spark = raw.sparkSession
-    quality = _stage(spark, cleaning.validate_event_log(raw), out, "quality")
+    run = RunFolder(spark, out, cleaning.log_digest(raw))
+    quality = run.table("quality", cleaning.validate_event_log(raw))
     if quality_limits:
         cleaning.check_event_log(quality, quality_limits, on_quality)
-    _stage(spark, cleaning.rejected_events(raw), out, "quarantine")
+    run.table("quarantine", cleaning.rejected_events(raw))
 
     clean = cleaning.clean_events(raw).withColumn("event_date", utc_date_string("event_time"))
-    clean = _stage(spark, clean, out, "clean_events", partition_by=["event_date"]).drop("event_date")
+    clean = run.table("clean_events", clean, partition_by=["event_date"]).drop("event_date")
 
-    products = _stage(spark, features.product_features(clean), out, "product_features")
+    products = run.table("product_features", features.product_features(clean))
     prices = features.relative_prices(products, features.category_price_quartiles(products))
-    enriched = _stage(spark, features.enrich_events(clean, prices), out, "enriched_events")
+    enriched = run.table("enriched_events", features.enrich_events(clean, prices))
     categories = features.smoothed_category_rates(features.category_features(clean), features.global_rates(raw))
-    profiles = _stage(spark, features.product_profiles(products, prices, categories), out, "product_profiles")
-    _stage(spark, features.user_features(enriched), out, "user_features")
+    run.table("product_profiles", features.product_profiles(products, prices, categories))
+    run.table("user_features", features.user_features(enriched))
 
-    matrix = interactions.interaction_matrix(
-        interactions.decayed_interactions(interactions.event_decay(enriched, interaction)), interaction
-    )
-    matrix = _stage(spark, matrix, out, "interactions")
+    pairs = interactions.decayed_interactions(interactions.event_decay(enriched, interaction))
+    matrix = run.table("interactions", interactions.interaction_matrix(pairs, interaction), interaction)
 
-    _stage(spark, popularity.popular_products(enriched, serving.popular_size), out, "popular_products")
-    _stage(
-        spark, popularity.popular_per_category(enriched, serving.per_category_rank), out, "popular_per_category"
-    )
+    run.table("popular_products", popularity.popular_products(enriched, serving.popular_size), serving)
+    run.table("popular_per_category", popularity.popular_per_category(enriched, serving.per_category_rank))
 
     if tune:
-        scores, model = training.tune_als_grid(spark, matrix, als)
-        _stage(spark, scores, out, "als_grid")
+        grid = run.stage("als_grid", lambda path: write_table(training.tune_als_grid(spark, matrix, als)[0], path), als)
+        best = read_table(spark, grid).where("best").first()
+        als = replace(als, rank=best["rank"], reg_param=best["reg_param"], alpha=best["alpha"])
+        pairs = matrix.withColumn("split", F.lit("train"))
     else:
-        model = training.fit_implicit_als(interactions.train_test_split(matrix, train_share, als.seed), als)
-    model.write().save(os.path.join(out, "als_model"))
-    model = ALSModel.load(os.path.join(out, "als_model"))
-
-    vectors = neighbours.item_vectors(training.model_item_factors(model))
-    vectors = _stage(spark, vectors, out, "product_vectors")
-    index = neighbours.fit_lsh(vectors, lsh)
-    index.write().save(os.path.join(out, "lsh_model"))
-    neighbours.write_index(index, vectors, os.path.join(out, "neighbour_index"))
+        pairs = interactions.train_test_split(matrix, train_share, als.seed)
+    fit = lambda path: training.fit_implicit_als(pairs, als).write().save(path)
+    model = ALSModel.load(run.stage("als_model", fit, als, tune or train_share))
+
+    vectors = run.table("product_vectors", neighbours.item_vectors(training.model_item_factors(model)))
+    hashes = run.stage("lsh_model", lambda path: neighbours.fit_lsh(vectors, lsh).write().save(path), lsh)
+    index = BucketedRandomProjectionLSHModel.load(hashes)
+    run.stage("neighbour_index", lambda path: neighbours.write_index(index, vectors, path))
     log.info("training run written to %s", out)
     return vectors.select(F.col("product_id").cast("int").alias("product_id"), "features", "norm_vector")
