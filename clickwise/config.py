@@ -119,6 +119,31 @@ class ServingSettings:
     missing_user_score_factor: float = 0.9
 
 
+def ranking_weights(conversion: float, price: float) -> tuple[UserScoreWeights, ProductScoreWeights]:
+    """Weights of both ranking scores, given those of conversion and of price fit."""
+    return (
+        UserScoreWeights(conversion_rate=conversion, spending_habit=price),
+        ProductScoreWeights(conversion_rate=conversion, relative_price=price),
+    )
+
+
+# Weights of conversion and of price fit that tuning tries, each with each.
+WEIGHT_CHOICES = (0.0, 0.1, 0.2, 0.4)
+
+
+@dataclass(frozen=True)
+class CrawlerSettings:
+    """What pace gives a machine away."""
+
+    # events within a minute that make it a fast one
+    fast_events: int = 10
+    # fast minutes, and their share of all events, from which a user is a crawler
+    fast_minutes: int = 3
+    fast_share: float = 0.5
+    # hours of one UTC day in which only a machine is active
+    restless_hours: int = 20
+
+
 # Largest acceptable share of raw rows breaking each quality rule before a run warns.
 DEFAULT_QUALITY_LIMITS = {
     "bad_time": 0.01,

@@ -103,20 +103,30 @@ def score_user_candidates(
     ``relative_price`` is ``2 * scaled - 1`` as the product page has always
     shown it, or the true value with ``corrected=True``.
     """
-    habit = users.select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.col("avg_relative_price_purchased").alias("_u")
-    )
+    return scored_for_users(user_score_inputs(candidates, profiles, users), weights, corrected)
+
+
+def user_score_inputs(candidates: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
+    """User candidates with what their score is made of; those without a product profile are dropped."""
+    habit = users.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("avg_relative_price_purchased").alias("_u"))
     joined = candidates.join(_profile_columns(profiles), "product_id", "inner").join(habit, "user_id", "left")
-    u = F.coalesce(F.col("_u"), F.lit(0.0))
+    return joined.select(
+        "user_id", "product_id", "rating", "purchase_per_view", "relative_price", F.coalesce("_u", F.lit(0.0)).alias("habit")
+    )
+
+
+def scored_for_users(inputs: DataFrame, weights: UserScoreWeights = UserScoreWeights(), corrected: bool = False) -> DataFrame:
+    """Scores of user candidates that carry their inputs."""
     rp = F.col("relative_price")
     shown = rp if corrected else _scaled_price(rp) * F.lit(2.0) - F.lit(1.0)
-    return joined.select(
+    score = user_score(F.col("rating"), F.col("purchase_per_view"), rp, F.col("habit"), weights)
+    return inputs.select(
         "user_id",
         "product_id",
         "rating",
         "purchase_per_view",
         shown.alias("relative_price"),
-        user_score(F.col("rating"), F.col("purchase_per_view"), rp, u, weights).alias("recommendation_score"),
+        score.alias("recommendation_score"),
     )
 
 
@@ -192,15 +202,28 @@ def similar_from_neighbours(
     corrected: bool = False,
 ) -> DataFrame:
     """Re-rank each anchor's neighbours and drop the anchor itself (twins stay)."""
-    cand = _profile_columns(profiles)
+    return scored_for_products(product_score_inputs(neighbours, profiles), weights, corrected)
+
+
+def product_score_inputs(neighbours: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each anchor's neighbours, without itself, with what their score is made of."""
     anchor = profiles.select(
-        F.col("product_id").cast("bigint").alias("anchor_id"), F.col("relative_price").alias("_a")
+        F.col("product_id").cast("bigint").alias("anchor_id"), F.col("relative_price").alias("anchor_price")
+    )
+    joined = neighbours.join(_profile_columns(profiles), "product_id", "inner").join(anchor, "anchor_id", "inner")
+    return joined.where(F.col("product_id") != F.col("anchor_id")).select(
+        "anchor_id", "product_id", "dist_col", "purchase_per_view", "relative_price", "anchor_price"
     )
-    joined = neighbours.join(cand, "product_id", "inner").join(anchor, "anchor_id", "inner")
+
+
+def scored_for_products(
+    inputs: DataFrame, weights: ProductScoreWeights = ProductScoreWeights(), corrected: bool = False
+) -> DataFrame:
+    """Scores of neighbours that carry their inputs."""
     score = product_score(
-        F.col("dist_col"), F.col("purchase_per_view"), F.col("relative_price"), F.col("_a"), weights, corrected
+        F.col("dist_col"), F.col("purchase_per_view"), F.col("relative_price"), F.col("anchor_price"), weights, corrected
     )
-    return joined.where(F.col("product_id") != F.col("anchor_id")).select(
+    return inputs.select(
         "anchor_id",
         "product_id",
         "dist_col",

@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwise.operators import (
+    attribution,
     cleaning,
+    coverage,
+    crawlers,
     evaluation,
     explain,
     factors,
@@ -24,14 +27,17 @@ from clickwise.operators import (
     price_drift,
     profiling,
     ranking,
+    reminders,
     together,
     training,
     visit_sketches,
 )
 from clickwise.plans.derived import ShopTables
 from clickwise.plans.backtest import backtest
+from clickwise.plans.extending import write_extended_factors
 from clickwise.plans.serving import ServingBundle, serve, serve_and_write, write_answers
 from clickwise.plans.training import train_recommender as run_training
+from clickwise.plans.weighting import tune_ranking_weights as tune_weights
 from clickwise.config import DEFAULT_QUALITY_LIMITS
 from clickwise.sources.csv_files import export_csv
 from clickwise.sources.tables import new_run_dir, read_table
@@ -353,6 +359,36 @@ def served_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.served_list_quality(_answers(t), t.requests, t.tables.store_purchases(), t.user_factors)
 
 
+def served_catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the catalogue served lists reach, and how popular what they show is."""
+    t = ShopTables(spark, tables_dir)
+    return coverage.served_catalogue_coverage(_answers(t), t.profiles, t.popular)
+
+
+def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the answer that last recommended the product to its buyer."""
+    t = ShopTables(spark, tables_dir)
+    return attribution.attribute_purchases(_answers(t), t.requests, t.tables.store_purchases())
+
+
+def tune_ranking_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of every pair of ranking weights; the best pair is saved for serving."""
+    t = ShopTables(spark, tables_dir)
+    path = os.path.join(new_run_dir(spark, "ranking-weights"), "ranking_weights")
+    return tune_weights(ServingBundle.from_tables(t), t.requests, t.tables.store_purchases(), path)
+
+
+def cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in the cart, with their price then and now."""
+    t = ShopTables(spark, tables_dir)
+    return reminders.cart_reminders(cleaning.accepted_events(t.raw), t.tables.store_purchases())
+
+
+def find_crawlers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose traffic is made by machines, with what gives them away."""
+    return crawlers.find_crawlers(cleaning.accepted_events(ShopTables(spark, tables_dir).raw))
+
+
 def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return explain.explain_recommendations(_answers(t), t.requests, explain.user_trail(t.enriched, t.requests), t.profiles)
@@ -373,6 +409,12 @@ def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.holdout_metrics(split, training.fit_implicit_als(split))
 
 
+def extend_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factors of users and products new since training; both factor tables are written with them."""
+    t = ShopTables(spark, tables_dir)
+    return write_extended_factors(t.matrix, t.user_factors, t.item_factors, new_run_dir(spark, "extended-model"))
+
+
 def tune_als_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     path = os.path.join(new_run_dir(spark, "als-grid"), "als_model")
