@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.config import ServingSettings
 from clickwise.functions.rates import smoothed
 from clickwise.operators import ranking
 from clickwise.operators.interactions import interaction_strength
@@ -104,3 +105,19 @@ def test_no_python_udf_in_scoring_plans(spark):
     plan = ranking.score_user_candidates(cands, profiles, users)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_user_lists_are_scored_without_shuffling_candidates(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "user_id int, features array<float>")
+    items = spark.createDataFrame([(i, [i / 10, 1.0]) for i in range(1, 6)], "product_id int, features array<float>")
+    profiles = spark.createDataFrame(
+        [(i, 0.1 * i if i > 2 else None, 0.5) for i in range(1, 5)], "product_id int, purchase_per_view double, relative_price double"
+    )
+    habits = spark.createDataFrame([(2, 1.0)], "user_id int, avg_relative_price_purchased double")
+    seen = spark.createDataFrame([(1, 4), (1, 4), (3, 1)], "user_id int, product_id int")
+    recs = ranking.recommend_for_known_users(users, items, profiles, habits, seen, ServingSettings(user_candidates=4))
+    after_search = recs._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert "Exchange" not in after_search and "Join" not in after_search
+    candidates = ranking.user_candidates(users, items, 4).drop("position")
+    want = ranking.remove_seen(ranking.score_user_candidates(candidates, profiles, habits), seen)
+    assert sorted(map(str, recs.collect())) == sorted(map(str, want.collect())) and recs.count() == 6
