@@ -25,12 +25,37 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -
     )
 
 
-class ChangeTable:
-    """A table with one current row for each value of ``keys``."""
+class BatchRows:
+    """Rows that each micro-batch adds, kept apart by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str] | tuple[str, ...]):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        write_batch(rows, self.path, batch_id)
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The batches that hold rows; ``before`` leaves out that batch and later ones."""
+        found = matching_paths(self.spark, f"{self.path}/batch_id=*")
+        ids = sorted(int(path.rsplit("=", 1)[1]) for path in found)
+        return [i for i in ids if before is None or i < before]
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The rows of earlier batches, or None if there are none."""
+        if not self.batches(batch_id):
+            return None
+        return self.spark.read.parquet(self.path).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+class ChangeTable(BatchRows):
+    """A table with one current row for each value of ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str] | tuple[str, ...]):
+        super().__init__(spark, path)
         self.keys = list(keys)
 
     def current(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
@@ -39,7 +64,8 @@ class ChangeTable:
         ``among`` restricts them to rows whose key columns of that name equal one
         of its rows; ``before`` leaves out that batch and later ones.
         """
-        if not matching_paths(self.spark, f"{self.path}/batch_id=*"):
+        batches = self.batches(before)
+        if not batches:
             return None
         rows = self.spark.read.parquet(self.path)
         columns = [c for c in rows.columns if c not in ("removed", "batch_id")]
@@ -47,6 +73,9 @@ class ChangeTable:
             rows = rows.where(F.col("batch_id") < before)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
+        if len(batches) == 1:
+            # A batch changes a key only once, so there is nothing to choose from.
+            return rows.where(~F.col("removed")).select(*columns)
         values = F.struct("removed", *(c for c in columns if c not in self.keys))
         last = rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("last"))
         return last.where(~F.col("last.removed")).select(*self.keys, "last.*").select(*columns)
@@ -57,7 +86,7 @@ class ChangeTable:
         if removed is not None:
             gone = removed.select(*self.keys).withColumn("removed", F.lit(True))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        write_batch(changes, self.path, batch_id)
+        self.add(batch_id, changes)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make the table equal ``rows``, storing only what differs from before the batch."""
