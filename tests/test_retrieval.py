@@ -87,6 +87,16 @@ def test_hash_buckets_in_pieces_give_the_same_neighbours(spark):
     assert whole == pieces and len({a for a, _, _ in whole}) == 201
 
 
+def test_lists_of_the_hash_index_are_complete_when_found(spark):
+    """Nothing found in one hash table or piece waits to be sorted against the rest."""
+    factors = [(i, [1.0, i / 50]) for i in range(50)]
+    vectors = neighbours.item_vectors(spark.createDataFrame(factors, "product_id int, features array<float>"))
+    found = neighbours.lsh_neighbours(neighbours.fit_lsh(vectors), vectors, vectors, 5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("MapInArrow") >= 1
+    assert found.groupBy("anchor_id").count().where("count > 5").isEmpty()
+
+
 @pytest.mark.parametrize("metric", [DOT, EUCLIDEAN])
 def test_skipped_groups_lose_nothing(spark, metric):
     rng = np.random.default_rng(5)
