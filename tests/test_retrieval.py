@@ -138,3 +138,9 @@ def test_search_work_is_reported_for_both_searches(spark):
     assert set(work) == {"exact", "hash_index"}
     assert all(r.pairs == 800 * 800 and 0 < r.compared == r.share * r.pairs for r in work.values())
     assert work["exact"].share < 0.5
+
+
+def test_a_pair_in_several_hash_tables_is_compared_once(spark):
+    alike = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(64)], "product_id int, features array<float>")
+    work = {r.search: r for r in neighbours.search_work(neighbours.item_vectors(alike), k=5).collect()}
+    assert 0 < work["hash_index"].compared <= 64 * 64
