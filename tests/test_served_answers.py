@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clickwise.operators import ranking
+from clickwise.operators import explain, ranking
 
 AT = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -48,3 +48,13 @@ def test_served_products_are_not_shuffled(spark):
     plan = ranking.answer_requests(*_tables(spark))._jdf.queryExecution().executedPlan().toString()
     above_search = plan[: plan.index("MapInArrow")]
     assert "Exchange" not in above_search
+
+
+def test_explaining_shuffles_served_products_twice_at_most(spark):
+    answers = spark.createDataFrame([(1, 10, 1), (1, 11, 2)], "request_id bigint, product_id bigint, rank int")
+    requests = spark.createDataFrame([(1, 5)], "request_id bigint, user_id bigint")
+    trail = spark.createDataFrame([(5, "A.b "), (5, "a.b"), (5, None)], "user_id bigint, category_code string")
+    profiles = spark.createDataFrame([(10, "a.B"), (11, None)], "product_id int, category_code string")
+    got = explain.explain_recommendations(answers, requests, trail, profiles)
+    assert [tuple(r)[4:] for r in got.orderBy("rank").collect()] == [("a.B", 3, 2, 2 / 3), (None, 3, None, None)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 3
