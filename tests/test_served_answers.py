@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clickwise.operators import explain, ranking
+from pyspark.sql import functions as F
+
+from clickwise.operators import explain, popularity, ranking
 
 AT = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
@@ -50,6 +52,18 @@ def test_served_products_are_not_shuffled(spark):
     assert "Exchange" not in above_search
 
 
+def test_a_visit_that_names_two_categories_counts_once_for_its_product(spark):
+    events = spark.createDataFrame(
+        [(1, 7, "a", 5), (1, 7, "a", 5), (1, 7, "a", 6), (1, 8, "a", None), (1, 8, None, 5), (2, 8, None, 6)],
+        "product_id int, user_id int, user_session string, category_id bigint",
+    )
+    visits = popularity.visits_by_category(events)
+    by_category = popularity.visit_counts(events, "category_id", "product_id")
+    assert sorted(map(str, visits.drop("first_visits").collect())) == sorted(map(str, by_category.collect()))
+    totals = visits.groupBy("product_id").agg(F.sum("first_visits").alias("unique_combinations"))
+    assert sorted(totals.collect()) == sorted(popularity.visit_counts(events, "product_id").collect()) == [(1, 2), (2, 0)]
+
+
 def test_explaining_shuffles_served_products_twice_at_most(spark):
     answers = spark.createDataFrame([(1, 10, 1), (1, 11, 2)], "request_id bigint, product_id bigint, rank int")
     requests = spark.createDataFrame([(1, 5)], "request_id bigint, user_id bigint")
