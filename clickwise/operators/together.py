@@ -6,6 +6,8 @@ also covers products that are newer than the model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,39 +15,43 @@ from clickwise.operators.features import ENRICH_EVENTS_SQL
 
 
 def product_visits(enriched: DataFrame) -> DataFrame:
-    """Distinct ``user_id, user_session, product_id`` of events that have a session."""
+    """The distinct ``products`` of every visit, a user's session, as one list."""
     rows = enriched.where(F.col("user_session").isNotNull())
-    return rows.select("user_id", "user_session", "product_id").distinct()
+    visits = rows.groupBy("user_id", "user_session").agg(F.collect_set("product_id").alias("products"))
+    return visits.select("products")
 
 
-def viewed_together(visits: DataFrame, k: int = 50) -> DataFrame:
+def viewed_together(visits: DataFrame, k: int = 50, task_pairs: int = 2_000_000) -> DataFrame:
     """The k products that share most of their visits with each product.
 
     ``overlap`` is the number of shared visits over the visits that hold either
-    product. Each pair is counted once, smaller id first, with partial counts
-    before the shuffle; both directions are ranked afterwards.
+    product. Visits are dealt out by product as lists, which are far smaller than
+    the pairs they stand for, so the number of tasks follows the number of pairs:
+    each has at most about ``task_pairs``.
     """
-    other = visits.select("user_id", "user_session", F.col("product_id").alias("other_id"))
+    size = F.size("products").cast("bigint")
+    tasks = math.ceil((visits.agg(F.sum(size * size)).first()[0] or 1) / task_pairs)
+    # With fewer partitions than usual, the joins below would deal out all pairs again.
+    tasks = max(tasks, int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    totals = visits.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("_a"))
+    other_totals = totals.select(F.col("product_id").alias("other_id"), F.col("_a").alias("_b"))
     shared = (
-        visits.join(other, ["user_id", "user_session"])
-        .where(F.col("product_id") < F.col("other_id"))
-        .groupBy("product_id", "other_id")
+        visits.where(size > 1)
+        .select(F.explode("products").alias("other_id"), "products")
+        .repartition(tasks, "other_id")
+        .select("other_id", F.explode("products").alias("product_id"))
+        .where(F.col("product_id") != F.col("other_id"))
+        .groupBy("other_id", "product_id")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    totals = visits.groupBy("product_id").agg(F.count(F.lit(1)).alias("_a"))
-    other_totals = totals.select(F.col("product_id").alias("other_id"), F.col("_a").alias("_b"))
-    scored = shared.join(totals, "product_id").join(other_totals, "other_id").select(
+    counted = shared.join(other_totals.hint("shuffle_hash"), "other_id").repartition(tasks, "product_id")
+    scored = counted.join(totals.hint("shuffle_hash"), "product_id").select(
         "product_id", "other_id", "visits", (F.col("visits") / (F.col("_a") + F.col("_b") - F.col("visits"))).alias("overlap")
     )
-    directions = F.array(
-        F.struct("product_id", "other_id"),
-        F.struct(F.col("other_id").alias("product_id"), F.col("product_id").alias("other_id")),
-    )
-    both = scored.select(F.inline(directions), "visits", "overlap")
     order = Window.partitionBy("product_id").orderBy(
         F.col("overlap").desc(), F.col("visits").desc(), F.col("other_id").asc()
     )
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------
