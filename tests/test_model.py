@@ -88,3 +88,7 @@ def test_item_vectors_are_unit_or_zero(spark):
     v = ShopTables(spark, table_dir("sf0.01")).vectors
     norms = v.select(F.aggregate("norm_vector", F.lit(0.0), lambda a, x: a + x * x).alias("n")).collect()
     assert all(abs(r.n - 1) < 1e-9 or r.n == 0 for r in norms)
+
+
+def test_fit_sends_user_factors_to_few_blocks(spark):
+    assert training.als_estimator().getNumItemBlocks() < training.als_estimator().getNumUserBlocks()
